@@ -156,11 +156,16 @@ def build_features(
     dedupe: bool = False,
     order_col: str = "ingest_seq",
     grid_broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    grid: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row per video seen at least ``min_obs`` times, with the 26 features.
 
     Rows without a video id or time are ignored; repeated rows count unless
     ``dedupe`` is set. A video's rows are ordered by time, then ``order_col``.
+    ``grid`` overrides the run grid (default: built from the kept rows);
+    ``only`` restricts the output to the ``video_id`` values it holds, while
+    the grid still comes from all rows.
     """
     rows = keyed(snaps)
     if dedupe:
@@ -170,9 +175,12 @@ def build_features(
         "comment_count", "published_at", order_col, *[c for c in CONTENT_SOURCES])
     counted = rows.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("video_id")))
     kept = counted.where(F.col("_cnt") >= min_obs).drop("_cnt")
-    grid = snapshot_grid(kept)
+    if grid is None:
+        grid = snapshot_grid(kept)
     if _grid_fits_broadcast(rows, grid_broadcast_max_rows):
         grid = F.broadcast(grid)
+    if only is not None:
+        kept = kept.join(only.select("video_id"), "video_id", "left_semi")
     per_row = lifecycle_rows(kept, grid, order_col)
     agg = per_row.groupBy("video_id").agg(
         *lifecycle_aggregates(), *first_value_aggregates(CONTENT_SOURCES))

@@ -41,3 +41,24 @@ def interpolated_percentile(positioned: DataFrame, value: str, q: float, n: int,
             positioned.where(F.col(position).isin(lo, hi)).select(position, value).collect()}
     v_lo, v_hi = rows[lo], rows[hi]
     return v_lo + (h - int(h)) * (v_hi - v_lo)
+
+
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = max of ``value_col`` over rows with a strictly lower ``order_col``.
+
+    Range partitions on ``order_col`` (equal keys share a partition); the
+    maximum of all earlier partitions comes from a one-row-per-partition
+    table, the rest from a running window inside the partition.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpointed(df.repartitionByRange(n_parts, F.col(order_col)).withColumn("_pid", F.spark_partition_id()))
+    part_max = ranged.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = part_max.select("_pid", F.max("_pmax").over(before).alias("_carry"))
+    local = F.max(value_col).over(
+        Window.partitionBy("_pid").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1))
+    out = ranged.join(F.broadcast(carried), "_pid").withColumn(
+        name, F.greatest(F.col("_carry"), local))
+    return out.drop("_pid", "_carry")
