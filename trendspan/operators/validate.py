@@ -7,9 +7,10 @@ are one row per cluster, so they are broadcast back to the members.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspan.operators.neighbors import label_distance_sums, silhouette_values
 from trendspan.operators.profile import euclidean, mean_vector
 
 
@@ -102,3 +103,35 @@ def davies_bouldin(vectors: DataFrame, labels: DataFrame, d: int) -> DataFrame:
     scores = F.transform(F.col("cl"), worst)
     mean = F.aggregate(scores, F.lit(0.0), lambda acc, v: acc + v) / F.size(scores)
     return per.select("method", F.when(F.size("cl") >= 2, mean).alias("davies_bouldin"))
+
+
+def hash_sample(labels: DataFrame, size: int, seed: int = 42, group: str = "method") -> DataFrame:
+    """Up to ``size`` rows per ``group``, uniform by a seeded hash of ``video_id``.
+
+    The hash order is a random permutation that does not depend on
+    partitioning; ``row_number`` keeps the first ``size`` of it per group
+    (Spark plans this as a per-partition group limit before the shuffle).
+    """
+    h = F.xxhash64(F.col("video_id"), F.lit(seed))
+    w = Window.partitionBy(group).orderBy(h, "video_id")
+    return labels.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size).drop("_r")
+
+
+def silhouettes(points: DataFrame, labels: DataFrame, left: DataFrame | None = None,
+                drop_noise: bool = True) -> DataFrame:
+    """Per method: mean silhouette and scored videos (NULL below two clusters).
+
+    ``labels``: ``(method, video_id, cluster)``; noise (-1) of any method is left out.
+    """
+    lab = labels.where(F.col("cluster") != -1) if drop_noise else labels
+    pts = points.join(lab, "video_id").select("method", "video_id", F.col("cluster").alias("label"), "vec")
+    lpts = None
+    if left is not None:
+        lpts = pts.join(left.select("method", "video_id"), ["method", "video_id"], "left_semi")
+    sums = label_distance_sums(pts, ["method"], left=lpts)
+    vals = silhouette_values(sums, ["method"])
+    k = lab.groupBy("method").agg(F.countDistinct("cluster").alias("_k"))
+    scored = vals.groupBy("method").agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n"))
+    out = k.join(scored, "method", "left")
+    return out.select("method", F.when(F.col("_k") >= 2, F.col("silhouette")).alias("silhouette"),
+                      F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

@@ -15,6 +15,7 @@ from trendspan.operators import preprocess as P
 from trendspan.operators import profile as R
 from trendspan.operators import reduce as D
 from trendspan.operators import validate as V
+from trendspan.operators.validate import silhouettes
 from trendspan.operators.features import build_features as features_of
 from trendspan.operators.ordering import interpolated_percentile, with_positions
 from trendspan.session import checkpointed, new_work_dir, use_utc
@@ -94,39 +95,15 @@ def kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels
 
 
-def kmeans_scan(spark: SparkSession, base_dir: str, ks: list[int] | None = None,
-                n_init: int = SCAN_N_INIT) -> DataFrame:
-    """Per k: inertia, silhouette, Calinski-Harabasz, largest share; ``chosen`` marks the k kept.
+def kmeans_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per k in 2..10: inertia, silhouette, Calinski-Harabasz, largest share; ``chosen`` marks the k kept.
 
     The chosen k has the best silhouette among k whose largest cluster holds
     at most 55% of videos (best overall if none does); ties go to the smaller k.
-    Silhouettes of all k come from one pass of the distance kernel.
     """
-    ks = ks or SCAN_KS
     pts = checkpointed(scores_as_points(spark, base_dir))
-    rows = []
-    stacked = None
-    for k in ks:
-        labels, _, cost = C.kmeans(pts, k, seed=SEED, n_init=n_init)
-        lab = labels.withColumn("method", F.lit(str(k)))
-        stacked = lab if stacked is None else stacked.unionByName(lab)
-        rows.append((k, float(cost)))
-    stacked = checkpointed(stacked)
-    d = R.dimension_of(pts)
-    sil = silhouettes(pts, stacked)
-    ch = V.calinski_harabasz(pts, stacked, d).select("method", "calinski_harabasz")
-    share = R.cluster_sizes(stacked, ["method"]).groupBy("method").agg(F.max("share").alias("max_cluster_share"))
-    inertia = spark.createDataFrame([(str(k), c) for k, c in rows], "method string, inertia double")
-    scan = (inertia.join(sil.select("method", "silhouette"), "method", "left")
-            .join(ch, "method", "left").join(share, "method", "left")
-            .select(F.col("method").cast("int").alias("k"), "inertia", "silhouette",
-                    "calinski_harabasz", "max_cluster_share"))
-    ok = F.col("max_cluster_share") <= MAX_SHARE
-    best = scan.orderBy(F.when(ok, 0).otherwise(1), F.col("silhouette").desc_nulls_last(), F.col("k")).first()
-    any_ok = scan.where(ok).limit(1).count() > 0
-    if not any_ok:
-        best = scan.orderBy(F.col("silhouette").desc_nulls_last(), F.col("k")).first()
-    return scan.withColumn("chosen", F.col("k") == F.lit(best["k"])).orderBy("k")
+    return C.kmeans_scan(pts, SCAN_KS, seed=SEED, n_init=SCAN_N_INIT, max_share=MAX_SHARE,
+                         sample=SILHOUETTE_SAMPLE)
 
 
 def ward_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,26 +145,6 @@ def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.stored_labels(tables.video_clusters(spark, base_dir))
 
 
-def silhouettes(points: DataFrame, labels: DataFrame, left: DataFrame | None = None,
-                drop_noise: bool = True) -> DataFrame:
-    """Per method: mean silhouette and scored videos (NULL below two clusters).
-
-    ``labels``: ``(method, video_id, cluster)``; noise (-1) of any method is left out.
-    """
-    lab = labels.where(F.col("cluster") != -1) if drop_noise else labels
-    pts = points.join(lab, "video_id").select("method", "video_id", F.col("cluster").alias("label"), "vec")
-    lpts = None
-    if left is not None:
-        lpts = pts.join(left.select("method", "video_id"), ["method", "video_id"], "left_semi")
-    sums = N.label_distance_sums(pts, ["method"], left=lpts)
-    vals = N.silhouette_values(sums, ["method"])
-    k = lab.groupBy("method").agg(F.countDistinct("cluster").alias("_k"))
-    scored = vals.groupBy("method").agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n"))
-    out = k.join(scored, "method", "left")
-    return out.select("method", F.when(F.col("_k") >= 2, F.col("silhouette")).alias("silhouette"),
-                      F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-
-
 def silhouette_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of each stored method over the model vectors (exact)."""
     return silhouettes(_vectors(spark, base_dir), _stored(spark, base_dir))
@@ -197,10 +154,8 @@ def silhouette_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silhouette per method from a hash-uniform sample of 10,000 videos scored against all."""
     labels = _stored(spark, base_dir)
     vecs = _vectors(spark, base_dir)
-    lab = labels.where(F.col("cluster") != -1).join(vecs.select("video_id"), "video_id", "left_semi")
-    h = F.xxhash64(F.col("video_id"), F.lit(SEED))
-    w = Window.partitionBy("method").orderBy(h, "video_id")
-    sample = lab.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= SILHOUETTE_SAMPLE)
+    sample = V.hash_sample(labels.where(F.col("cluster") != -1).join(vecs.select("video_id"), "video_id", "left_semi"),
+                           SILHOUETTE_SAMPLE, SEED)
     return silhouettes(vecs, labels, left=sample)
 
 
