@@ -119,7 +119,11 @@ def silhouette_values(sums: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def k_smallest(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(video_id, rank, distance)``: each point's k smallest distances to other points."""
+    """``(video_id, rank, distance, neighbor)``: each point's k nearest other points.
+
+    Ties in distance are broken by the neighbour's id, so the result does not
+    depend on partitioning.
+    """
     n = points.count()
     nb = _block_count(n, block_rows)
     paired = _paired(points.withColumn("label", F.lit(0)), [], nb)
@@ -127,10 +131,10 @@ def k_smallest(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataF
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         left_df, right_df, lv, rv = _split(pdf)
         if len(left_df) == 0 or len(right_df) == 0:
-            return pd.DataFrame(columns=["video_id", "distance"])
+            return pd.DataFrame(columns=["video_id", "distance", "neighbor"])
         lids = left_df["video_id"].to_numpy()
         rids = right_df["video_id"].to_numpy()
-        ids, dists = [], []
+        ids, dists, nbrs = [], [], []
         for s, d in _distances(lv, rv):
             d = np.where(lids[s:s + d.shape[0], None] == rids[None, :], np.inf, d)
             m = min(k, d.shape[1])
@@ -138,11 +142,13 @@ def k_smallest(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataF
             part = np.take_along_axis(d, idx, axis=1)
             ids.append(np.repeat(lids[s:s + d.shape[0]], m))
             dists.append(part.ravel())
-        out = pd.DataFrame({"video_id": np.concatenate(ids), "distance": np.concatenate(dists)})
+            nbrs.append(rids[idx].ravel())
+        out = pd.DataFrame({"video_id": np.concatenate(ids), "distance": np.concatenate(dists),
+                            "neighbor": np.concatenate(nbrs)})
         return out[np.isfinite(out["distance"])]
 
-    parts = paired.groupBy("lblk", "rblk").applyInPandas(kernel, "video_id string, distance double")
-    w = Window.partitionBy("video_id").orderBy("distance")
+    parts = paired.groupBy("lblk", "rblk").applyInPandas(kernel, "video_id string, distance double, neighbor string")
+    w = Window.partitionBy("video_id").orderBy("distance", "neighbor")
     return parts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 

@@ -135,3 +135,55 @@ def silhouettes(points: DataFrame, labels: DataFrame, left: DataFrame | None = N
     out = k.join(scored, "method", "left")
     return out.select("method", F.when(F.col("_k") >= 2, F.col("silhouette")).alias("silhouette"),
                       F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+#: Poisson(1) cumulative probabilities P(X <= j), j = 0..9: the draw is the
+#: number of these a uniform value exceeds.
+POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
+                0.9963401531726563, 0.9994058151824183, 0.9999167588507092, 0.9999898508009807,
+                0.9999988747604731, 0.9999998874797402]
+
+
+def poisson_weight(key: Column, replicate: Column, seed: int) -> Column:
+    """A Poisson(1) draw for one (row, replicate) from a seeded 64-bit hash."""
+    u = (F.xxhash64(key, replicate, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
+         / float(1 << 53))
+    w = F.lit(0)
+    for p in POISSON1_CDF:
+        w = w + (u > F.lit(p)).cast("int")
+    return w
+
+
+def bootstrap_mean(values: DataFrame, value_col: str, group: list[str], replicates: int = 100,
+                   seed: int = 42) -> DataFrame:
+    """Poisson bootstrap of the mean of ``value_col`` per ``group``.
+
+    Replicate r weights every row by an independent Poisson(1) draw, the
+    streaming form of resampling with replacement. Replicates are generated
+    inside each partition and reduced by a partial-aggregated ``groupBy``, so
+    no resample is ever materialised. Returns per group: the full-data
+    ``estimate``, the ``mean`` and sample ``std`` over replicates, the 2.5%
+    and 97.5% replicate quantiles, ``replicates`` and ``n``.
+    """
+    reps = values.select(*group, "video_id", F.col(value_col).alias("_x"),
+                         F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    reps = reps.withColumn("_w", poisson_weight(F.col("video_id"), F.col("replicate"), seed))
+    per = reps.groupBy(*group, "replicate").agg(
+        (F.sum(F.col("_w") * F.col("_x")) / F.sum("_w")).alias("_m"))
+    spread = per.groupBy(*group).agg(
+        F.avg("_m").alias("mean"), F.stddev_samp("_m").alias("std"),
+        F.percentile("_m", F.lit(0.025)).alias("ci_low"), F.percentile("_m", F.lit(0.975)).alias("ci_high"),
+        F.count("_m").cast("int").alias("replicates"))
+    full = values.groupBy(*group).agg(F.avg(value_col).alias("estimate"), F.count(F.lit(1)).alias("n"))
+    return full.join(spread, group).select(*group, "estimate", "mean", "std", "ci_low", "ci_high",
+                                           "replicates", "n")
+
+
+def silhouette_values_of(points: DataFrame, labels: DataFrame, left: DataFrame | None = None) -> DataFrame:
+    """Per scored video: its silhouette ``s`` against all labelled videos (noise left out)."""
+    lab = labels.where(F.col("cluster") != -1)
+    pts = points.join(lab, "video_id").select("method", "video_id", F.col("cluster").alias("label"), "vec")
+    lpts = None
+    if left is not None:
+        lpts = pts.join(left.select("method", "video_id"), ["method", "video_id"], "left_semi")
+    return silhouette_values(label_distance_sums(pts, ["method"], left=lpts), ["method"])

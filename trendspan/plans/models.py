@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendspan.operators import cluster as C
+from trendspan.operators import embedding as E
 from trendspan.operators import labels as L
 from trendspan.operators import neighbors as N
 from trendspan.operators import preprocess as P
@@ -227,3 +228,30 @@ def cluster_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _log_json(name: str, value: dict) -> None:
     log.info("%s %s", name, json.dumps(value, default=str))
+
+
+BOOTSTRAP_REPLICATES = 100
+
+
+def bootstrap_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and deviation of the K-Means silhouette over 100 Poisson resamples of videos.
+
+    Each scored video's silhouette is computed once against all labelled
+    videos (a hash sample of at most 10,000 videos is scored); the resamples
+    reweight the scored videos, so the spread measures how much the mean
+    silhouette depends on which videos were observed.
+    """
+    labels = _stored(spark, base_dir).where(F.col("method") == "kmeans")
+    vecs = _vectors(spark, base_dir)
+    lab = labels.where(F.col("cluster") != -1).join(vecs.select("video_id"), "video_id", "left_semi")
+    values = checkpointed(V.silhouette_values_of(vecs, labels, left=V.hash_sample(lab, SILHOUETTE_SAMPLE, SEED)))
+    return V.bootstrap_mean(values.select("method", "video_id", "s"), "s", ["method"],
+                            replicates=BOOTSTRAP_REPLICATES, seed=SEED)
+
+
+EMBED_NEIGHBORS = 15
+
+
+def neighbor_embedding_2d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A seeded 2-D map of the model vectors that keeps each video near its 15 nearest neighbours."""
+    return E.neighbor_embedding(checkpointed(_vectors(spark, base_dir)), EMBED_NEIGHBORS, seed=SEED)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspan.operators import labels as L
+from trendspan.operators import predict as PR
 from trendspan.operators import profile as R
 from trendspan.operators import snapshots as S
 from trendspan.operators.features import build_features as features_of
 from trendspan.schema import DESCRIPTIVE_COLUMNS, FEATURE_COLUMNS, NUMERIC_FEATURES
-from trendspan.session import checkpointed, use_utc
+from trendspan.session import checkpointed, new_work_dir, use_utc
 from trendspan.sources import tables
 
 
@@ -83,3 +86,26 @@ def archetype_share_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FIRST_COLUMNS = DESCRIPTIVE_COLUMNS
+
+
+def predict_archetype(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archetype of every featured video predicted from its first-seen metadata.
+
+    Trained on each video's latest hand label outside the fixed hold-out;
+    the fitted model (or the constant it fell back to) is saved with its
+    validation figures in the run's folder.
+    """
+    feats = checkpointed(features(spark, base_dir))
+    inputs = checkpointed(PR.model_inputs(feats))
+    hand = L.latest_hand_labels(tables.archetype_labels(spark, base_dir))
+    labels = hand.select("video_id", PR.canonical_archetype(F.col("archetype")).alias("archetype")).where(
+        F.col("archetype").isNotNull())
+    model = PR.fit_archetype_model(inputs, labels)
+    folder = new_work_dir(spark, "predict_archetype")
+    if model.pipeline is not None:
+        model.pipeline.write().save(f"{folder}/model")
+    info = json.dumps({"kind": "pipeline" if model.pipeline is not None else "constant",
+                       "constant": model.constant, "validation_accuracy": model.validation_accuracy,
+                       "baseline_accuracy": model.baseline_accuracy})
+    spark.createDataFrame([(info,)], "info string").coalesce(1).write.text(f"{folder}/model_info")
+    return model.predict(inputs)
