@@ -172,3 +172,68 @@ def pairs_within(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) ->
         return pd.concat(out) if out else pd.DataFrame(columns=["src", "dst", "distance"])
 
     return paired.groupBy("lblk", "rblk").applyInPandas(kernel, "src string, dst string, distance double")
+
+
+def _blas_distances(lv: np.ndarray, rv: np.ndarray) -> np.ndarray:
+    """All (left, right) distances by the inner-product form (one matrix product).
+
+    Used where distances are only summed (silhouette means), so rounding of
+    order 1e-8 for coincident points does not matter.
+    """
+    sq = (lv * lv).sum(1)[:, None] + (rv * rv).sum(1)[None, :] - 2.0 * (lv @ rv.T)
+    return np.sqrt(np.maximum(sq, 0.0))
+
+
+def shared_label_distance_sums(points: DataFrame, methods: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(method, video_id, label, other_label, dist_sum, n)`` for many labelings at once.
+
+    ``points``: ``video_id, vec, labels, scored`` where ``labels[m]`` is the
+    video's cluster under ``methods[m]`` (-2 if unlabelled there) and
+    ``scored[m]`` says whether the video is scored for that method. Each
+    block pair computes its distance matrix once and reuses it for every
+    labeling, so a k scan costs one distance pass instead of one per k.
+    """
+    n = points.count()
+    nb = _block_count(n, block_rows)
+    blk = F.pmod(F.xxhash64("video_id"), F.lit(nb)).cast("int")
+    all_blocks = F.sequence(F.lit(0), F.lit(nb - 1))
+    cols = ["video_id", "vec", "labels", "scored"]
+    lhs = points.select(*cols, F.lit(0).alias("side"), blk.alias("lblk"), F.explode(all_blocks).alias("rblk"))
+    rhs = points.select(*cols, F.lit(1).alias("side"), F.explode(all_blocks).alias("lblk"), blk.alias("rblk"))
+    paired = lhs.unionByName(rhs)
+    out_cols = ["method", "video_id", "label", "other_label", "dist_sum", "n"]
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        left = pdf[pdf["side"] == 0]
+        right = pdf[pdf["side"] == 1]
+        if len(left) == 0 or len(right) == 0:
+            return pd.DataFrame(columns=out_cols)
+        lv = np.stack(left["vec"].to_numpy()).astype(np.float64)
+        rv = np.stack(right["vec"].to_numpy()).astype(np.float64)
+        lids, rids = left["video_id"].to_numpy(), right["video_id"].to_numpy()
+        llab = np.stack(left["labels"].to_numpy()).astype(np.int64)
+        rlab = np.stack(right["labels"].to_numpy()).astype(np.int64)
+        lsc = np.array([list(row) for row in left["scored"]], dtype=bool)
+        d = _blas_distances(lv, rv)
+        other = (lids[:, None] != rids[None, :]).astype(np.float64)
+        d = d * other
+        parts = []
+        for m, name in enumerate(methods):
+            rows = np.nonzero(lsc[:, m] & (llab[:, m] != -2))[0]
+            rmask = rlab[:, m] != -2
+            if len(rows) == 0 or not rmask.any():
+                continue
+            uniq = np.unique(rlab[rmask, m])
+            onehot = ((rlab[:, m][:, None] == uniq[None, :]) & rmask[:, None]).astype(np.float64)
+            sums = d[rows] @ onehot
+            counts = other[rows] @ onehot
+            li, lj = np.nonzero(counts > 0)
+            parts.append(pd.DataFrame({
+                "method": name, "video_id": lids[rows][li], "label": llab[rows, m][li],
+                "other_label": uniq[lj], "dist_sum": sums[li, lj], "n": counts[li, lj].astype(np.int64)}))
+        return pd.concat(parts) if parts else pd.DataFrame(columns=out_cols)
+
+    schema = "method string, video_id string, label int, other_label int, dist_sum double, n long"
+    sums = paired.groupBy("lblk", "rblk").applyInPandas(kernel, schema)
+    return sums.groupBy("method", "video_id", "label", "other_label").agg(
+        F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspan.operators.neighbors import label_distance_sums, silhouette_values
+from trendspan.operators.neighbors import label_distance_sums, shared_label_distance_sums, silhouette_values
 from trendspan.operators.profile import euclidean, mean_vector
 
 
@@ -121,16 +121,25 @@ def silhouettes(points: DataFrame, labels: DataFrame, left: DataFrame | None = N
                 drop_noise: bool = True) -> DataFrame:
     """Per method: mean silhouette and scored videos (NULL below two clusters).
 
-    ``labels``: ``(method, video_id, cluster)``; noise (-1) of any method is left out.
+    ``labels``: ``(method, video_id, cluster)``; noise (-1) of any method is
+    left out. ``left`` (``method, video_id``) restricts which videos are
+    scored; each is still compared with every labelled video. All methods
+    share one pass of the distance kernel.
     """
     lab = labels.where(F.col("cluster") != -1) if drop_noise else labels
-    pts = points.join(lab, "video_id").select("method", "video_id", F.col("cluster").alias("label"), "vec")
-    lpts = None
-    if left is not None:
-        lpts = pts.join(left.select("method", "video_id"), ["method", "video_id"], "left_semi")
-    sums = label_distance_sums(pts, ["method"], left=lpts)
-    vals = silhouette_values(sums, ["method"])
+    methods = sorted(r["method"] for r in lab.select("method").distinct().collect())
     k = lab.groupBy("method").agg(F.countDistinct("cluster").alias("_k"))
+    if not methods:
+        return k.select("method", F.lit(None).cast("double").alias("silhouette"), F.lit(0).cast("bigint").alias("n"))
+    chosen = lab if left is None else lab.join(left.select("method", "video_id"), ["method", "video_id"], "left_semi")
+    wide = (lab.join(chosen.select("method", "video_id", F.lit(True).alias("_s")), ["method", "video_id"], "left")
+            .groupBy("video_id").pivot("method", methods)
+            .agg(F.first("cluster").alias("c"), F.first("_s").alias("s")))
+    pts = points.select("video_id", "vec").join(wide, "video_id").select(
+        "video_id", "vec",
+        F.array(*[F.coalesce(F.col(f"{m}_c"), F.lit(-2)) for m in methods]).alias("labels"),
+        F.array(*[F.coalesce(F.col(f"{m}_s"), F.lit(False)) for m in methods]).alias("scored"))
+    vals = silhouette_values(shared_label_distance_sums(pts, methods), ["method"])
     scored = vals.groupBy("method").agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n"))
     out = k.join(scored, "method", "left")
     return out.select("method", F.when(F.col("_k") >= 2, F.col("silhouette")).alias("silhouette"),

@@ -51,9 +51,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder and reading it back.
+
+    The result is a plain file scan: later stages never recompute ``df``, a
+    lost executor re-reads the table instead of replaying its plan, and
+    chains of such steps (iterations) keep a one-step lineage. The table
+    lives in a fresh folder below ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
