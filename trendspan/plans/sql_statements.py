@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""SQL (DuckDB dialect) stating the results of jobs that plain SQL can express.
 
 Each ``.sql`` file beside the plan modules answers one question over the raw
 tables, registered as views under their table names. They are the
@@ -68,5 +68,5 @@ def _body(sql: str) -> str:
 
 
 def query_sql(query: str) -> str:
-    """The reference SQL stating the result of job ``query``."""
+    """The SQL stating the result of job ``query``."""
     return statement(QUERY_SQL[query])
