@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest row count of a side that jobs broadcast after measuring it.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -25,16 +23,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's).
 
     Jobs write their tables and streaming checkpoints below it, because it is
-    the folder every executor of the cluster can reach.
+    the folder every executor of the cluster can reach. A session whose tasks
+    all run in one process on this machine may leave it unset; it then gets a
+    new temporary folder. Any other session must name one.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
-            "shared folder; trendspan writes its tables below it"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
+                "shared folder; trendspan writes its tables below it"
+            )
+        root = tempfile.mkdtemp(prefix="trendspan-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -43,13 +44,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/trendspan/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: point the context at the conf."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` as a Parquet table in the shared folder and reading it back.
 
@@ -64,16 +58,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it.
-
-    ``df`` should be a small derived table (a grid, a vocabulary, centroids).
-    Beyond ``max_rows`` it is left to a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm

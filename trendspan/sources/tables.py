@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import use_utc
+
 TABLES = (
     "chart_snapshots", "chart_payloads", "archive_files",
     "video_clusters", "video_vectors", "archetype_labels",
@@ -16,7 +18,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name``; Parquet gives column pruning and filter pushdown."""
+    """Read table ``name``; Parquet gives column pruning and filter pushdown.
+
+    The session's time zone becomes UTC, in which jobs compare and group the
+    tables' instants.
+    """
+    use_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
