@@ -10,8 +10,9 @@ corpus has, so windows are sent nowhere until they can matter:
 2. Entries meet by anchor as 12-byte records. An entry whose whole text came
    earlier is settled: all its windows are repeats. An anchor with a single
    text, anywhere, is settled as well.
-3. Only where one anchor has different texts are the texts themselves sent,
-   each once, to a *matcher* that compares their windows symbol by symbol.
+3. Only where one anchor has different texts, or a text repeats itself, are the
+   texts themselves sent, each once, to a *matcher* that compares their windows
+   symbol by symbol.
 
 Documents are kept in chunks in a table that is bucketed by chunk, so the three
 steps read them without a shuffle.
@@ -69,7 +70,8 @@ class Entries:
     """The entries of a chunk: one for each occurrence, and which of them are distinct.
 
     ``row`` is the document in the order of ids, ``start`` the first window,
-    ``count`` the number of windows, ``text`` the place of the covered text.
+    ``count`` the number of windows, ``text`` a hash of
+    the covered text, ``span`` its place, ``inner`` whether it repeats itself.
     """
 
     row: np.ndarray
@@ -78,15 +80,19 @@ class Entries:
     anchor: np.ndarray
     text: np.ndarray
     span: np.ndarray
+    inner: np.ndarray
     first: np.ndarray  # occurrence that came first of each distinct entry, by anchor and text
     kind: np.ndarray  # distinct entry of each occurrence
 
 
 def _slice_entries(codes: np.ndarray, first: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """(row, start, count, anchor, text) of the runs of windows that share an anchor."""
+    """(row, start, count, anchor, text, inner) of the runs of windows that share an anchor.
+
+    ``inner`` says that a run has equal windows itself, where that matters.
+    """
     n = len(codes) - windows.length + 1
     if n <= 0:
-        return tuple(np.zeros(0, t) for t in (int, int, int, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (int, int, int, np.uint64, np.uint64, bool))
     least = window_minima(window_codes(codes, windows.gram), windows.length - windows.gram + 1)[:n]
     inside = np.zeros(n + 1, np.int8)
     long = np.flatnonzero(np.diff(first) >= windows.length)
@@ -108,7 +114,14 @@ def _slice_entries(codes: np.ndarray, first: np.ndarray, windows: Windows) -> tu
     whole = window_codes(codes, windows.length)
     text = stirred(whole[start] + stirred(whole[start + count - 1] + count.astype(np.uint64)))
     row = np.searchsorted(first, start, "right") - 1
-    return row, start - first[row], count, stirred(least[start] + np.uint64(1)), text
+    inner = np.zeros(len(start), bool)
+    if windows.within and len(start):
+        run = np.searchsorted(start, np.arange(n), "right") - 1
+        for apart in range(1, min(most, n)):
+            same = np.flatnonzero(whole[:-apart] == whole[apart:])
+            same = same[(run[same] == run[same + apart]) & inside[same] & inside[same + apart]]
+            inner[run[same]] = True
+    return row, start - first[row], count, stirred(least[start] + np.uint64(1)), text, inner
 
 
 def _entries(chunk: pa.RecordBatch, windows: Windows) -> Entries:
@@ -116,19 +129,19 @@ def _entries(chunk: pa.RecordBatch, windows: Windows) -> Entries:
     found, at = [], 0
     for batch, data, offsets in slices([chunk]):
         codes, first, begins, ends = windows.symbols(data, offsets)
-        row, start, count, anchor, text = _slice_entries(codes, first, windows)
+        row, start, count, anchor, text, inner = _slice_entries(codes, first, windows)
         symbol = first[row] + start
         span = np.column_stack([begins[symbol], ends[symbol + count + windows.length - 2]]) - offsets[row][:, None] \
             if len(row) else np.zeros((0, 2), np.int64)
-        found.append((row + at, start, count, anchor, text, span))
+        found.append((row + at, start, count, anchor, text, span, inner))
         at += batch.num_rows
-    row, start, count, anchor, text, span = (np.concatenate(c) for c in zip(*found, strict=True))
+    row, start, count, anchor, text, span, inner = (np.concatenate(c) for c in zip(*found, strict=True))
     order = np.lexsort((start, row, text, anchor))
     new = np.ones(len(order), bool)
     new[1:] = (anchor[order][1:] != anchor[order][:-1]) | (text[order][1:] != text[order][:-1])
     kind = np.empty(len(order), np.int64)
     kind[order] = np.cumsum(new) - 1
-    return Entries(row, start, count, anchor, text, span, order[new], kind)
+    return Entries(row, start, count, anchor, text, span, inner, order[new], kind)
 
 
 def _chunk_rows(table: pa.Table) -> pa.RecordBatch:
@@ -217,7 +230,8 @@ def repeated_windows(docs: DataFrame, id_column: str, text: str, keep: tuple[str
     def contest(table: pa.Table, told: pa.Table) -> pa.Table:
         chunk = _chunk_rows(table)
         entries = _entries(chunk, windows)
-        sent = np.flatnonzero(flags_of(entries, told) == _CONTESTED)
+        flags = flags_of(entries, told)
+        sent = np.flatnonzero((flags == _CONTESTED) | (flags == 0) & entries.inner[entries.first])
         at, ids, texts = entries.first[sent], _ids(chunk), chunk.column("text")
         encoded: dict[int, bytes] = {}
         covered = []
