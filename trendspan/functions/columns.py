@@ -171,3 +171,9 @@ def split_tags(tags: str | Column) -> Column:
 def signed_log(x: str | Column) -> Column:
     """sign(x) * ln(1 + |x|)."""
     return F.signum(col(x)) * F.log1p(F.abs(col(x)))
+
+
+def clean_each_tag(tags: Column) -> Column:
+    """Strip double quotes around every tag and drop placeholders; all else stays as it is."""
+    pieces = F.transform(F.split(tags, r"\|", -1), lambda t: F.regexp_replace(t, r'\A"+|"+\z', ""))
+    return F.array_join(F.filter(pieces, lambda t: ~F.lower(t).isin("[none]", '["none"]')), "|")

@@ -24,7 +24,7 @@ def method_labels(clusters: DataFrame, method: str) -> DataFrame:
 
 def proper_case(text: Column) -> Column:
     """First letter upper case, the rest lower case."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, F.lit(2), F.length(text))))
 
 
 def latest_hand_labels(labels: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def name_clusters(profile: DataFrame, sizes: DataFrame) -> DataFrame:
                             lambda i: F.element_at(r.getField("tests"), i)
                             & ~F.array_contains(used, F.element_at(names, i)))
         unused = F.filter(names, lambda n: ~F.array_contains(used, n))
-        pick = F.coalesce(F.element_at(names, F.try_element_at(matching, F.lit(1))),
+        pick = F.coalesce(F.try_element_at(names, F.try_element_at(matching, F.lit(1))),
                           F.try_element_at(unused, F.lit(1)), F.lit("Edge case"))
         return F.struct(
             F.array_union(used, F.array(pick)).alias("used"),

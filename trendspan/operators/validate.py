@@ -28,7 +28,8 @@ def adjusted_rand_index(a: DataFrame, b: DataFrame, col_a: str = "la", col_b: st
     """ARI of two labelings ``(video_id, col_a)`` and ``(video_id, col_b)`` on shared videos.
 
     One row: ``ari``, ``n``. Sums are doubles, since products of pair counts
-    overflow a long. A zero denominator (identical trivial partitions) gives 1.
+    overflow a long. A zero denominator (identical trivial partitions, or one
+    shared video) gives 1.
     """
     joined = a.select("video_id", col_a).join(b.select("video_id", col_b), "video_id")
     cells = joined.groupBy(col_a, col_b).agg(F.count(F.lit(1)).alias("nij"))
@@ -40,9 +41,9 @@ def adjusted_rand_index(a: DataFrame, b: DataFrame, col_a: str = "la", col_b: st
     key = "_one"
     parts = [x.withColumn(key, F.lit(1)) for x in (i_sum, a_sum, b_sum)]
     t = parts[0].join(parts[1], key).join(parts[2], key)
-    e = F.col("A") * F.col("B") / _choose2(F.col("n"))
+    e = F.try_divide(F.col("A") * F.col("B"), _choose2(F.col("n")))
     den = (F.col("A") + F.col("B")) / 2 - e
-    ari = F.when(den == 0, F.lit(1.0)).otherwise((F.col("I") - e) / den)
+    ari = F.when((F.col("n") < 2) | (den == 0), F.lit(1.0)).otherwise((F.col("I") - e) / den)
     return t.select(ari.alias("ari"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
@@ -83,7 +84,8 @@ def davies_bouldin(vectors: DataFrame, labels: DataFrame, d: int) -> DataFrame:
     """Per method: mean over clusters of the worst (s_i + s_j) / distance(c_i, c_j).
 
     The k x k comparison runs inside one row per method, over the array of
-    its k centroids. Coincident centroids contribute 0. NULL below 2 clusters.
+    its k centroids. Clusters without spread contribute 0, others with the same
+    centroid infinity. NULL below 2 clusters.
     """
     joined = vectors.join(labels, "video_id")
     cents = joined.groupBy("method", "cluster").agg(*mean_vector("vec", d))
@@ -95,9 +97,12 @@ def davies_bouldin(vectors: DataFrame, labels: DataFrame, d: int) -> DataFrame:
 
     def worst(x: Column) -> Column:
         others = F.filter(F.col("cl"), lambda y: y.getField("cluster") != x.getField("cluster"))
-        ratios = F.transform(others, lambda y: F.when(
-            euclidean(x.getField("c"), y.getField("c")) == 0, F.lit(0.0)).otherwise(
-            (x.getField("s") + y.getField("s")) / euclidean(x.getField("c"), y.getField("c"))))
+
+        def ratio(y: Column) -> Column:
+            spread, apart = x.getField("s") + y.getField("s"), euclidean(x.getField("c"), y.getField("c"))
+            return F.when(spread == 0, F.lit(0.0)).when(apart == 0, F.lit(float("inf"))).otherwise(spread / apart)
+
+        ratios = F.transform(others, ratio)
         return F.array_max(ratios)
 
     scores = F.transform(F.col("cl"), worst)
@@ -122,13 +127,14 @@ def silhouettes(points: DataFrame, labels: DataFrame, left: DataFrame | None = N
     """Per method: mean silhouette and scored videos (NULL below two clusters).
 
     ``labels``: ``(method, video_id, cluster)``; noise (-1) of any method is
-    left out. ``left`` (``method, video_id``) restricts which videos are
+    left out; a method with noise alone has a NULL score. ``left`` (``method, video_id``) restricts which videos are
     scored; each is still compared with every labelled video. All methods
     share one pass of the distance kernel.
     """
     lab = labels.where(F.col("cluster") != -1) if drop_noise else labels
     methods = sorted(r["method"] for r in lab.select("method").distinct().collect())
-    k = lab.groupBy("method").agg(F.countDistinct("cluster").alias("_k"))
+    k = labels.groupBy("method").agg(F.count_distinct(F.when(F.col("cluster") != -1, F.col("cluster")) if drop_noise
+                                                      else F.col("cluster")).alias("_k"))
     if not methods:
         return k.select("method", F.lit(None).cast("double").alias("silhouette"), F.lit(0).cast("bigint").alias("n"))
     chosen = lab if left is None else lab.join(left.select("method", "video_id"), ["method", "video_id"], "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendspan.operators import snapshots as S
 from trendspan.operators import summary as A
+from trendspan.functions.columns import clean_each_tag
 from trendspan.operators.features import build_features as features_of
 from trendspan.schema import DESCRIPTIVE_COLUMNS, MASTER_COLUMNS, ROBUST_FEATURES, STANDARD_FEATURES
 from trendspan.session import new_work_dir, use_utc
@@ -36,6 +37,11 @@ def drop_undated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return dated.select(*MASTER_COLUMNS)
 
 
+def strict_tag_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row's tags, each cleaned on its own; loaders clean only the text as a whole."""
+    return tables.snapshots(spark, base_dir).select("ingest_seq", "video_id", clean_each_tag(F.col("tags")).alias("tags"))
+
+
 def recent_days_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows within the last 30 days of the latest snapshot time, inclusive."""
     use_utc(spark)

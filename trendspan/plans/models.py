@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +31,6 @@ DECK_K = 6
 SEED = 42
 N_INIT = 10
 SCAN_KS = list(range(2, 11))
-SCAN_N_INIT = 3
 MAX_SHARE = 0.55
 WARD_MAX_LEAVES = 1000
 METHODS = ["kmeans", "ward", "dbscan"]
@@ -103,8 +101,7 @@ def kmeans_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     at most 55% of videos (best overall if none does); ties go to the smaller k.
     """
     pts = checkpointed(scores_as_points(spark, base_dir))
-    return C.kmeans_scan(pts, SCAN_KS, seed=SEED, n_init=SCAN_N_INIT, max_share=MAX_SHARE,
-                         sample=SILHOUETTE_SAMPLE)
+    return C.kmeans_scan(pts, SCAN_KS, seed=SEED, n_init=N_INIT, max_share=MAX_SHARE)
 
 
 def ward_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,6 +143,11 @@ def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.stored_labels(tables.video_clusters(spark, base_dir))
 
 
+def _every_method(spark: SparkSession, base_dir: str, scored: DataFrame) -> DataFrame:
+    """Scores with a row for every stored method; one that has noise alone gets NULL."""
+    return _stored(spark, base_dir).select("method").distinct().join(scored, "method", "left")
+
+
 def silhouette_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of each stored method over the model vectors (exact)."""
     return silhouettes(_vectors(spark, base_dir), _stored(spark, base_dir))
@@ -164,14 +166,15 @@ def calinski_harabasz(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calinski-Harabasz index and inertia per stored method (noise left out)."""
     vecs = _vectors(spark, base_dir)
     labels = _stored(spark, base_dir).where(F.col("cluster") != -1)
-    return V.calinski_harabasz(vecs, labels, R.dimension_of(vecs))
+    scored = V.calinski_harabasz(vecs, labels, R.dimension_of(vecs))
+    return _every_method(spark, base_dir, scored).fillna(0, ["k", "n"])
 
 
 def davies_bouldin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Davies-Bouldin index per stored method (noise left out)."""
     vecs = _vectors(spark, base_dir)
     labels = _stored(spark, base_dir).where(F.col("cluster") != -1)
-    return V.davies_bouldin(vecs, labels, R.dimension_of(vecs))
+    return _every_method(spark, base_dir, V.davies_bouldin(vecs, labels, R.dimension_of(vecs)))
 
 
 def adjusted_rand_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,25 +229,19 @@ def cluster_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.cluster_centroids(vecs, labels, ["method"], R.dimension_of(vecs))
 
 
-def _log_json(name: str, value: dict) -> None:
-    log.info("%s %s", name, json.dumps(value, default=str))
-
-
 BOOTSTRAP_REPLICATES = 100
 
 
 def bootstrap_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and deviation of the K-Means silhouette over 100 Poisson resamples of videos.
 
-    Each scored video's silhouette is computed once against all labelled
-    videos (a hash sample of at most 10,000 videos is scored); the resamples
-    reweight the scored videos, so the spread measures how much the mean
-    silhouette depends on which videos were observed.
+    Each video's silhouette is computed once against all labelled
+    videos; the resamples reweight the videos, so the spread measures how much
+    the mean silhouette depends on which videos were observed.
     """
     labels = _stored(spark, base_dir).where(F.col("method") == "kmeans")
     vecs = _vectors(spark, base_dir)
-    lab = labels.where(F.col("cluster") != -1).join(vecs.select("video_id"), "video_id", "left_semi")
-    values = checkpointed(V.silhouette_values_of(vecs, labels, left=V.hash_sample(lab, SILHOUETTE_SAMPLE, SEED)))
+    values = checkpointed(V.silhouette_values_of(vecs, labels))
     return V.bootstrap_mean(values.select("method", "video_id", "s"), "s", ["method"],
                             replicates=BOOTSTRAP_REPLICATES, seed=SEED)
 
