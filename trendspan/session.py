@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: Largest row count of a side that jobs broadcast after measuring it.
 BROADCAST_MAX_ROWS = 2_000_000
 
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
