@@ -7,9 +7,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from trendspan.operators.features import build_features
+from trendspan.operators.ordering import between, order_statistics
 from trendspan.operators.preprocess import fit_transform
 from trendspan.schema import (BINARY_FEATURES, CATEGORICAL_FEATURES, ROBUST_FEATURES,
                               SIGNED_LOG_FEATURES, STANDARD_FEATURES)
@@ -73,9 +73,28 @@ def test_matrix_matches_stated_steps(spark, folder):
 
 
 def test_small_scaling_cases(spark):
-    # Values from the scaler definitions: robust (x - median) / IQR, standard by population deviation.
-    rows = [(f"v{i}", float(x)) for i, x in enumerate([1, 2, 3, 10])]
-    df = spark.createDataFrame(rows, "video_id string, peak_views_per_hour double")
-    q = df.agg(F.percentile("peak_views_per_hour", [0.25, 0.5, 0.75]).alias("q")).first()["q"]
-    robust = [(x - q[1]) / (q[2] - q[0]) for _, x in rows]
-    assert np.allclose(robust, [-0.5, -0.166667, 0.166667, 2.5], atol=1e-6)
+    # Values from the scaler definition: robust (x - median) / IQR after clipping to [1.03, 9.79].
+    rows = [(f"v{i}", float(np.expm1(x))) for i, x in enumerate([1, 2, 3, 10])]
+    matrix, model = fit_transform(spark.createDataFrame(rows, "video_id string, peak_views_per_hour double"))
+    assert np.allclose(model.clip["peak_views_per_hour"], [1.03, 9.79])
+    # Quartiles of 1.03, 2, 3, 9.79 are 1.7575, 2.5 and 4.6975.
+    got = {r["video_id"]: r["vec"][0] for r in matrix.collect()}
+    want = [(x - 2.5) / (4.6975 - 1.7575) for x in (1.03, 2, 3, 9.79)]
+    assert np.allclose([got[f"v{i}"] for i in range(4)], want)
+
+
+@pytest.mark.parametrize("accuracy", [4, 100, 100_000])
+def test_order_statistics_match_sorted_values(spark, accuracy):
+    # Ties, nulls, a constant, a single value and an empty column; coarse sketches force wider brackets.
+    rng = np.random.default_rng(3)
+    n = 3000
+    table = pd.DataFrame({"wide": rng.normal(size=n), "tied": rng.integers(0, 4, n).astype(float), "same": np.ones(n)})
+    rows = [(*map(float, r), 5.0 if i == 7 else None, None, float(r[0]) if i % 3 else None) for i, r in enumerate(table.to_numpy())]
+    df = spark.createDataFrame(rows, "wide double, tied double, same double, one double, none double, gaps double").repartition(5)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    got = order_statistics(df, df.columns, probs, accuracy)
+    assert "none" not in got
+    for i, c in enumerate(df.columns):
+        if c != "none":
+            want = np.percentile([r[i] for r in rows if r[i] is not None], [100 * p for p in probs])
+            assert np.allclose([between(*q) for q in got[c]], want, atol=1e-12), c

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from trendspan.session import checkpointed
 
+#: Rank error of the sketches that bracket exact percentiles is one in so many rows.
+SKETCH_ACCURACY = 100_000
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
                    partitions: int | None = None) -> DataFrame:
@@ -43,6 +46,55 @@ def interpolated_percentile(positioned: DataFrame, value: str, q: float, n: int,
     return v_lo + (h - int(h)) * (v_hi - v_lo)
 
 
+def order_statistics(df: DataFrame, cols: list[str], probs: list[float],
+                     accuracy: int = SKETCH_ACCURACY) -> dict[str, list[tuple[float, float, float]]]:
+    """The exact values on both sides of each percentile, and the share of the upper one.
+
+    NULLs are skipped and NaN is the largest value; a column without values has
+    no entry. A mergeable sketch brackets each wanted rank, and only the
+    distinct values inside a bracket (about 4 / ``accuracy`` of the rows) are
+    sorted, so no task holds a column. A bracket that misses its rank is widened.
+    """
+    if not cols:
+        return {}
+    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first()
+    ranks = {(c, p): int((counts[c] - 1) * p) for c in cols if counts[c] for p in probs}
+    found: dict[tuple[str, float], tuple[float, float]] = {}
+    margin = 2 / accuracy
+    while open_slots := [s for s in ranks if s not in found]:
+        ends = {s: ((ranks[s] + 1) / counts[s[0]] - margin, (ranks[s] + 2) / counts[s[0]] + margin) for s in open_slots}
+        sketch = df.agg(*[F.percentile_approx(c, [min(max(e, 0.0), 1.0) for e in ends[c, p]], accuracy).alias(f"_{i}")
+                          for i, (c, p) in enumerate(open_slots)]).first()
+        low, inside = [], []
+        for i, (c, p) in enumerate(open_slots):
+            under = F.col(c) < sketch[i][0] if ends[c, p][0] > 0 else F.lit(False)
+            over = F.col(c) > sketch[i][1] if ends[c, p][1] < 1 else F.lit(False)
+            low.append(F.count(F.when(under, 1)).alias(f"_{i}"))
+            inside.append(F.when(F.col(c).isNotNull() & ~under & ~over,
+                                 F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("value"))))
+        below = df.agg(*low).first()
+        values = (df.select(F.explode(F.array_compact(F.array(*inside))).alias("v")).groupBy("v.slot", "v.value")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        upto = F.sum("n").over(Window.partitionBy("slot").orderBy("value"))
+        first = F.array(*[F.lit(ranks[s] - below[i]) for i, s in enumerate(open_slots)])[F.col("slot")]
+        near: dict[int, list] = {}
+        for r in (values.withColumn("upto", upto).where((F.col("upto") > first) & (F.col("upto") - F.col("n") < first + 2))
+                  .orderBy("slot", "value").collect()):
+            near.setdefault(r["slot"], []).append(r)
+        for i, s in enumerate(open_slots):
+            at, last = ranks[s] - below[i], counts[s[0]] - 1 - below[i]
+            pair = [next((r["value"] for r in near.get(i, []) if r["upto"] > k), None) for k in (at, min(at + 1, last))]
+            if at >= 0 and None not in pair:
+                found[s] = (pair[0], pair[1])
+        margin *= 16
+    return {c: [(*found[c, p], (counts[c] - 1) * p - ranks[c, p]) for p in probs] for c in cols if counts[c]}
+
+
+def between(low: float, high: float, share: float) -> float:
+    """Linear interpolation; equal ends give exactly that value."""
+    return low if low == high else low + share * (high - low)
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = max of ``value_col`` over rows with a strictly lower ``order_col``.
