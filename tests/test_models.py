@@ -7,7 +7,10 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from trendspan.operators.neighbors import shared_label_distance_sums
+from trendspan.operators.validate import hash_sample
 from trendspan.plans import history, models, profiles
 from trendspan.schema import NUMERIC_FEATURES
 
@@ -113,3 +116,25 @@ def test_lifecycle_curves_match_pandas(spark, folder, labels):
     assert np.allclose(got["mean_view_norm"], want["mean"])
     assert np.allclose(got["hours_center"], got.index.get_level_values("bin") * 12 + 6)
     assert got["rows"].tolist() == want["size"].tolist()
+
+
+def test_sample_is_the_head_of_the_hash_order(spark):
+    rows = spark.range(30_000).select(F.when(F.col("id") < 40, "few").otherwise("many").alias("method"),
+                                      F.col("id").cast("string").alias("video_id"))
+    got = hash_sample(rows, 500).toPandas().groupby("method")["video_id"].apply(set)
+    order = rows.withColumn("h", F.xxhash64("video_id", F.lit(42))).toPandas().sort_values("h")
+    assert got["many"] == set(order[order["method"] == "many"]["video_id"][:500])
+    assert got["few"] == {str(i) for i in range(40)}
+
+
+def test_distance_sums_of_scored_videos_over_many_blocks(spark):
+    rng = np.random.default_rng(5)
+    x, label = rng.normal(size=(300, 3)), rng.integers(0, 3, 300)
+    rows = [(str(i), x[i].tolist(), [int(label[i])], [i % 10 == 0]) for i in range(300)]
+    points = spark.createDataFrame(rows, "video_id string, vec array<double>, labels array<int>, scored array<boolean>")
+    got = shared_label_distance_sums(points, ["m"], block_rows=16).toPandas()
+    assert set(got["video_id"]) == {str(i) for i in range(0, 300, 10)}
+    for r in got.itertuples():
+        others = (label == r.other_label) & (np.arange(300) != int(r.video_id))
+        assert r.n == others.sum()
+        assert np.isclose(r.dist_sum, np.sqrt(((x[others] - x[int(r.video_id)]) ** 2).sum(1)).sum())

@@ -191,15 +191,19 @@ def shared_label_distance_sums(points: DataFrame, methods: list[str], block_rows
     video's cluster under ``methods[m]`` (-2 if unlabelled there) and
     ``scored[m]`` says whether the video is scored for that method. Each
     block pair computes its distance matrix once and reuses it for every
-    labeling, so a k scan costs one distance pass instead of one per k.
+    labeling, so a k scan costs one distance pass instead of one per k. Only
+    videos that are scored under some method form left blocks: scoring a sample
+    of fixed size takes work in proportion to the videos.
     """
-    n = points.count()
-    nb = _block_count(n, block_rows)
-    blk = F.pmod(F.xxhash64("video_id"), F.lit(nb)).cast("int")
-    all_blocks = F.sequence(F.lit(0), F.lit(nb - 1))
+    asked = F.exists("scored", lambda s: s)
+    counts = points.agg(F.count(F.lit(1)).alias("all"), F.count_if(asked).alias("scored")).first()
+    place, n_left, n_right = F.xxhash64("video_id"), _block_count(counts["scored"], block_rows), _block_count(counts["all"], block_rows)
+    lblk, rblk = (F.pmod(place, F.lit(n)).cast("int") for n in (n_left, n_right))
     cols = ["video_id", "vec", "labels", "scored"]
-    lhs = points.select(*cols, F.lit(0).alias("side"), blk.alias("lblk"), F.explode(all_blocks).alias("rblk"))
-    rhs = points.select(*cols, F.lit(1).alias("side"), F.explode(all_blocks).alias("lblk"), blk.alias("rblk"))
+    lhs = points.where(asked).select(*cols, F.lit(0).alias("side"), lblk.alias("lblk"),
+                                     F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))).alias("rblk"))
+    rhs = points.select(*cols, F.lit(1).alias("side"),
+                        F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))).alias("lblk"), rblk.alias("rblk"))
     paired = lhs.unionByName(rhs)
     out_cols = ["method", "video_id", "label", "other_label", "dist_sum", "n"]
 

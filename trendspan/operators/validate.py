@@ -7,6 +7,8 @@ are one row per cluster, so they are broadcast back to the members.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,12 +116,17 @@ def hash_sample(labels: DataFrame, size: int, seed: int = 42, group: str = "meth
     """Up to ``size`` rows per ``group``, uniform by a seeded hash of ``video_id``.
 
     The hash order is a random permutation that does not depend on
-    partitioning; ``row_number`` keeps the first ``size`` of it per group
-    (Spark plans this as a per-partition group limit before the shuffle).
+    partitioning, and the sample is its first ``size`` rows. Rows whose hash is
+    far above the place where the sample must end (by ten standard deviations)
+    are left out before the ranking, so its tasks hold little more than ``size`` rows.
     """
     h = F.xxhash64(F.col("video_id"), F.lit(seed))
+    held = labels.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))  # one row for each group
+    enough = (size + 10 * math.sqrt(size) + 100) / F.col("_n")
+    near = labels.join(F.broadcast(held), group).where(h / F.lit(2.0 ** 64) + 0.5 <= enough)
     w = Window.partitionBy(group).orderBy(h, "video_id")
-    return labels.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size).drop("_r")
+    return (near.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size)
+            .select(*labels.columns))
 
 
 def silhouettes(points: DataFrame, labels: DataFrame, left: DataFrame | None = None,
