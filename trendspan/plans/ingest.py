@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from trendspan.operators import snapshots as S
 from trendspan.schema import MASTER_COLUMNS, MASTER_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
-from trendspan.session import new_work_dir, use_utc
+from trendspan.session import checkpointed, new_work_dir, use_utc
 from trendspan.sources import archive as A
 from trendspan.sources import payloads as P
 from trendspan.sources import sinks
@@ -75,8 +75,8 @@ def archive_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """All archive files to one ranked snapshot table, undated records dropped.
 
-    Writes the normalised table and a report with the unknown-layout files
-    and the number of undated records dropped.
+    Writes the normalised table, a table of the files of unknown layout, and a
+    report that counts those files and the undated records dropped.
     """
     use_utc(spark)
     files = tables.archive_files(spark, base_dir)
@@ -85,8 +85,8 @@ def archive_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     rows.write.parquet(f"{folder}/normalized_all")
     stored = spark.read.parquet(f"{folder}/normalized_all")
     undated = stored.where(F.col("snapshot_ts").isNull()).count()
-    unknown = [r["file_id"] for r in A.file_layouts(files).where("layout = 'unknown'")
-               .select("file_id").collect()]
+    A.file_layouts(files).where("layout = 'unknown'").write.parquet(f"{folder}/unknown_layout")
+    unknown = spark.read.parquet(f"{folder}/unknown_layout").count()
     dated = stored.where(F.col("snapshot_ts").isNotNull()).select(*SNAPSHOT_COLUMNS, "file_id")
     dated.write.parquet(f"{folder}/snapshots")
     _write_report(spark, folder, {"undated_dropped": undated, "unknown_layout_files": unknown})
@@ -190,9 +190,8 @@ def snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     use_utc(spark)
     folder = new_work_dir(spark, "snapshot_merge")
-    archive = archive_rows(spark, base_dir)
-    live = live_rows(spark, base_dir).withColumn(
-        "_pos", F.col("trending_rank").cast("bigint"))
+    archive = checkpointed(archive_rows(spark, base_dir))
+    live = checkpointed(live_rows(spark, base_dir).withColumn("_pos", F.col("trending_rank").cast("bigint")))
     merged = S.merge_snapshots([(archive, 0, "file_id"), (live, 1, "run_id")], SNAPSHOT_COLUMNS)
     merged.write.parquet(f"{folder}/merged")
     out = spark.read.schema(T.StructType([T.StructField(n, t) for n, t in SNAPSHOT_FIELDS])) \
