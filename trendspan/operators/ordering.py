@@ -95,6 +95,23 @@ def between(low: float, high: float, share: float) -> float:
     return low if low == high else low + share * (high - low)
 
 
+def running_totals(df: DataFrame, group: str, order: str, sums: list[str], partitions: int | None = None) -> DataFrame:
+    """Replace each column of ``sums`` by its total up to and including the row, within ``group`` by ``order``.
+
+    ``(group, order)`` must be unique. A group may span partitions: what the
+    partitions before hold comes from a table with one row for each group and partition.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpointed(df.repartitionByRange(n_parts, group, order).withColumn("_pid", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(group, "_pid").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        group, "_pid", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in sums])
+    local = Window.partitionBy("_pid", group).orderBy(order)
+    return ranged.join(F.broadcast(carried), [group, "_pid"]).select(
+        *[(F.col(f"_{c}") + F.sum(c).over(local)).alias(c) if c in sums else F.col(c) for c in df.columns])
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = max of ``value_col`` over rows with a strictly lower ``order_col``.

@@ -114,6 +114,18 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(sq)
 
 
+def nearest_centroid(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
+    """``(video_id, cluster, distance)`` of the nearest centroid; ties go to the lowest cluster.
+
+    There is one centroid for each cluster, so all of them travel as one array.
+    """
+    every = F.broadcast(centroids.agg(F.collect_list(F.struct("cluster", "centroid")).alias("_c")).withColumn("_one", F.lit(1)))
+    near = F.array_min(F.transform("_c", lambda c: F.struct(
+        euclidean(F.col("vec"), c["centroid"]).alias("distance"), c["cluster"].alias("cluster"))))
+    placed = vectors.withColumn("_one", F.lit(1)).join(every, "_one").select("video_id", near.alias("_n"))
+    return placed.select("video_id", "_n.cluster", "_n.distance")
+
+
 def cluster_exemplars(vectors: DataFrame, labels: DataFrame, firsts: DataFrame, d: int,
                       n: int = 3, title_chars: int = 80) -> DataFrame:
     """The ``n`` members nearest each centroid, with first title (cut) and channel.

@@ -148,12 +148,14 @@ def normalized_trajectories(snaps: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshots(sources: list[tuple[DataFrame, int, str]], columns: list[str]) -> DataFrame:
+def merge_snapshots(sources: list[tuple[DataFrame, int, str]], columns: list[str],
+                    priority_as: str | None = None) -> DataFrame:
     """Union snapshot sources and keep one row per (video_id, snapshot_ts).
 
     ``sources`` holds ``(rows, priority, origin_col)``: each source has a
     numeric origin column (a file or run id) and a position column ``_pos``.
-    The kept row has the lowest priority, then origin, then position.
+    The kept row has the lowest priority, then origin, then position; its
+    priority is returned as column ``priority_as`` if that is given.
     """
     parts = []
     for rows, priority, origin in sources:
@@ -167,4 +169,5 @@ def merge_snapshots(sources: list[tuple[DataFrame, int, str]], columns: list[str
     for p in parts[1:]:
         union = union.unionByName(p)
     order = [F.col("_priority").asc(), F.col("_origin").asc(), F.col("_pos").asc()]
-    return first_per_key(keyed(union), KEY, order).select(*columns)
+    source = [F.col("_priority").alias(priority_as)] if priority_as else []
+    return first_per_key(keyed(union), KEY, order).select(*columns, *source)

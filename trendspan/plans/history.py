@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendspan.functions.columns import clean_each_tag
 from trendspan.operators import snapshots as S
 from trendspan.operators import summary as A
+from trendspan.operators import turnover as C
 from trendspan.operators.features import build_features as features_of
 from trendspan.schema import DESCRIPTIVE_COLUMNS, MASTER_COLUMNS, ROBUST_FEATURES, STANDARD_FEATURES
 from trendspan.session import new_work_dir, use_utc
@@ -115,6 +116,12 @@ def normalized_trajectories(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.normalized_trajectories(tables.snapshots(spark, base_dir))
 
 
+def chart_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Videos that enter, return, leave and stay from each snapshot to the next."""
+    use_utc(spark)
+    return C.chart_turnover(tables.snapshots(spark, base_dir))
+
+
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, videos, snapshots and time span of the snapshot table."""
     use_utc(spark)

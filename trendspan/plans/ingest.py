@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspan.operators import snapshots as S
-from trendspan.schema import MASTER_COLUMNS, MASTER_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
+from trendspan.operators import summary
+from trendspan.operators.features import build_features
+from trendspan.operators.turnover import collection_gaps
+from trendspan.schema import MASTER_COLUMNS, MASTER_SCHEMA, NUMERIC_FEATURES, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
 from trendspan.session import checkpointed, new_work_dir, use_utc
 from trendspan.sources import archive as A
 from trendspan.sources import payloads as P
@@ -24,6 +27,9 @@ from trendspan.sources import tables
 
 log = logging.getLogger("trendspan.ingest")
 
+#: Days of the archive that the combined feature table keeps.
+ARCHIVE_DAYS = 90
+
 
 def _write_report(spark: SparkSession, folder: str, report: dict) -> None:
     """Store a small JSON run report beside the job's tables."""
@@ -124,11 +130,22 @@ def collector_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/run_log")
 
 
+def collection_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which scheduled collector runs worked, failed or never landed; four misses in a row raise an alert."""
+    use_utc(spark)
+    return collection_gaps(P.run_log(tables.payloads(spark, base_dir)))
+
+
 def live_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched live snapshot rows with ``run_id``."""
     return P.flatten_charts(tables.payloads(spark, base_dir), enrich=True)
 
 
+def positioned_live_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``live_rows`` with their place in the run as ``_pos``, ready to be merged."""
+    return live_rows(spark, base_dir).withColumn("_pos", F.col("trending_rank").cast("bigint"))
+
+
 def store_live_batch(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFrame:
     """Flatten and enrich one batch of payloads, then store it three ways.
 
@@ -191,7 +208,7 @@ def snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     folder = new_work_dir(spark, "snapshot_merge")
     archive = checkpointed(archive_rows(spark, base_dir))
-    live = checkpointed(live_rows(spark, base_dir).withColumn("_pos", F.col("trending_rank").cast("bigint")))
+    live = checkpointed(positioned_live_rows(spark, base_dir))
     merged = S.merge_snapshots([(archive, 0, "file_id"), (live, 1, "run_id")], SNAPSHOT_COLUMNS)
     merged.write.parquet(f"{folder}/merged")
     out = spark.read.schema(T.StructType([T.StructField(n, t) for n, t in SNAPSHOT_FIELDS])) \
@@ -199,3 +216,41 @@ def snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     rows_in = archive.count() + live.count()
     _write_report(spark, folder, {"rows_in": rows_in, "rows_out": out.count()})
     return out
+
+
+def _features_of_merged(merged: DataFrame) -> DataFrame:
+    """Features of merged snapshot rows, in which empty text counts as missing."""
+    texts = {f.name for f in merged.schema if isinstance(f.dataType, T.StringType)}
+    filled = merged.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in texts else F.col(c) for c in SNAPSHOT_COLUMNS])
+    return build_features(filled.withColumn("ingest_seq", F.lit(0).cast("bigint")))  # one row for each video and time
+
+
+def hybrid_feature_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features of the archive's last 90 days merged with all live runs.
+
+    Writes the merged snapshot table, the feature table and a report of the
+    rows read and kept from either source.
+    """
+    use_utc(spark)
+    folder = new_work_dir(spark, "hybrid_feature_build")
+    archive = checkpointed(archive_rows(spark, base_dir))
+    live = checkpointed(positioned_live_rows(spark, base_dir))
+    recent = S.recent_days(archive, ARCHIVE_DAYS)
+    S.merge_snapshots([(recent, 0, "file_id"), (live, 1, "run_id")], SNAPSHOT_COLUMNS, priority_as="source") \
+        .write.parquet(f"{folder}/merged")
+    merged = spark.read.parquet(f"{folder}/merged")
+    _features_of_merged(merged).write.parquet(f"{folder}/features")
+    kept = {r["source"]: r["count"] for r in merged.groupBy("source").count().collect()}
+    _write_report(spark, folder, {"archive_rows": archive.count(), "archive_rows_kept": kept.get(0, 0),
+                                  "live_rows": live.count(), "live_rows_kept": kept.get(1, 0)})
+    return spark.read.parquet(f"{folder}/features")
+
+
+def era_feature_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each numeric feature's distribution differs between archived and live videos."""
+    use_utc(spark)
+    sources = [(archive_rows(spark, base_dir), "file_id"), (positioned_live_rows(spark, base_dir), "run_id")]
+    archive, live = (
+        checkpointed(_features_of_merged(checkpointed(S.merge_snapshots([(rows, 0, origin)], SNAPSHOT_COLUMNS))))
+        for rows, origin in sources)
+    return summary.distribution_shift(archive, live, NUMERIC_FEATURES, ("archive", "live"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,12 +105,47 @@ def kmeans_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.kmeans_scan(pts, SCAN_KS, seed=SEED, n_init=N_INIT, max_share=MAX_SHARE)
 
 
+def kmeans_scan_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The k scan on the model vectors from fixed starts, repeatable by any other engine."""
+    return C.fixed_start_scan(checkpointed(_vectors(spark, base_dir)), SCAN_KS, n_starts=N_INIT, max_share=MAX_SHARE)
+
+
 def ward_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ward clusters (k = 6) on the PCA scores via bounded micro-clusters."""
     pts = checkpointed(scores_as_points(spark, base_dir))
     return C.ward(pts, DECK_K, max_leaves=WARD_MAX_LEAVES, seed=SEED)
 
 
+def classify_new_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place videos without a K-Means label into the cluster whose centre is nearest.
+
+    Preprocessing, components and centres are fitted on the labelled videos
+    alone and stored in the run's folder. Without labelled videos there is
+    nothing to place others in, and the result is empty.
+    """
+    use_utc(spark)
+    feats = checkpointed(features_of(tables.snapshots(spark, base_dir)))
+    labels = checkpointed(L.method_labels(tables.video_clusters(spark, base_dir), "kmeans"))
+    known = checkpointed(feats.join(labels.select("video_id"), "video_id", "left_semi"))
+    if known.isEmpty():
+        return spark.createDataFrame([], "video_id string, cluster int, distance double")
+    matrix, prep = P.fit_transform(known)
+    matrix = checkpointed(matrix)
+    pca = D.fit_pca(matrix)
+    kept = pca.kept()
+
+    def scored(vectors: DataFrame) -> DataFrame:
+        return vectors.select("video_id", D.project(vectors, pca, kept).alias("vec"))
+
+    folder = new_work_dir(spark, "classify_new_videos")
+    fitted = json.dumps({"preprocessing": json.loads(prep.to_json()), "mean": pca.mean.tolist(),
+                         "components": pca.components[:kept].tolist()})
+    spark.createDataFrame([(fitted,)], "model string").coalesce(1).write.text(f"{folder}/model")
+    R.cluster_centroids(scored(matrix), labels, [], kept).write.parquet(f"{folder}/centres")
+    new = scored(P.transform(feats.join(labels, "video_id", "left_anti"), prep))
+    return R.nearest_centroid(new, spark.read.parquet(f"{folder}/centres"))
+
+
 # -- nearest neighbours and density ------------------------------------------
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:

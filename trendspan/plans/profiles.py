@@ -11,6 +11,7 @@ from trendspan.operators import labels as L
 from trendspan.operators import predict as PR
 from trendspan.operators import profile as R
 from trendspan.operators import snapshots as S
+from trendspan.operators import turnover as C
 from trendspan.operators.features import build_features as features_of
 from trendspan.schema import DESCRIPTIVE_COLUMNS, FEATURE_COLUMNS, NUMERIC_FEATURES
 from trendspan.session import checkpointed, new_work_dir, use_utc
@@ -74,6 +75,12 @@ def lifecycle_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.lifecycle_curves(tables.snapshots(spark, base_dir), kmeans_labels(spark, base_dir))
 
 
+def chart_survival_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many hours the videos of each K-Means cluster last on the chart (Kaplan-Meier)."""
+    use_utc(spark)
+    return C.survival_curves(tables.snapshots(spark, base_dir), kmeans_labels(spark, base_dir))
+
+
 def cluster_feature_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of each K-Means cluster's mean on every raw numeric feature."""
     return R.cluster_feature_ranks(profile_clusters(spark, base_dir))

@@ -19,6 +19,8 @@ INCLUDES = ("hand_labels", "tag_baskets", "k_distance_curve")
 QUERY_SQL = {
     "build_features": "video_features",
     "dataset_summary": "dataset_summary",
+    "chart_turnover": "chart_turnover",
+    "chart_survival_curves": "chart_survival_curves",
     "top_categories": "top_categories",
     "observation_stats": "observation_stats",
     "observation_histogram": "observation_histogram",
