@@ -14,8 +14,9 @@ from pyspark.sql.window import Window
 from .tables import read_table, shuffle_partitions
 
 SHINGLE_WORDS = 5
-#: The share of shingle hashes that a sketch keeps is one in this many.
-KEPT_ONE_IN = 16
+#: The share of shingle hashes that a sketch keeps is one in this many. A text of ten
+#: words has six shingles; with one in two, it keeps none of them once in 64 times.
+KEPT_ONE_IN = 2
 #: Text bytes that one window partition holds, about.
 PARTITION_BYTES = 32 << 20
 
@@ -35,7 +36,7 @@ def sketch(text: Column, shingle: int = SHINGLE_WORDS, one_in: int = KEPT_ONE_IN
         return F.transform(places, lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(shingle)]))
 
     def kept(all_hashes: Column) -> Column:
-        return F.array_sort(F.array_distinct(F.concat(
+        return F.sort_array(F.array_distinct(F.concat(
             F.array(F.array_min(all_hashes)), F.filter(all_hashes, lambda h: h < below))))
 
     # a one-element array names a value, which is then computed once and not for each use
@@ -58,7 +59,7 @@ def containment(a: Column, b: Column, one_in: int = KEPT_ONE_IN) -> Column:
 
 def merged(sketches: Column) -> Column:
     """The sketch of several texts together, from an array of their sketches."""
-    return F.array_sort(F.array_distinct(F.flatten(sketches)))
+    return F.sort_array(F.array_distinct(F.flatten(sketches)))
 
 
 def as_text(hashes: Column) -> Column:
@@ -102,14 +103,14 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = docs.select("doc_id", F.struct("text", sketch(F.col("text")).alias("sketch")).alias("own"),
-                      F.octet_length("text").alias("size"))
-    n = F.length("own.text")
+    n = F.length("text")
     half = F.floor(n / 2).cast("int")
-    pairs = with_next_row(own, "doc_id", "own", "next", "size").select(
-        "doc_id", n.cast("long").alias("n_chars"), F.col("own.sketch").alias("sketch"), F.col("next.sketch").alias("following"),
-        F.concat(F.substring("own.text", F.lit(1), n - half), F.substring("next.text", F.lit(1), half)).alias("edited"))
-    done = pairs.withColumn("edited_sketch", sketch(F.col("edited")))
+    # sketches are as large as the text, so they are made where its next row is known
+    pairs = with_next_row(docs.withColumn("size", F.octet_length("text")), "doc_id", "text", "next", "size").select(
+        "doc_id", "text", "next", n.cast("long").alias("n_chars"),
+        F.concat(F.substring("text", F.lit(1), n - half), F.substring("next", F.lit(1), half)).alias("edited"))
+    done = pairs.select("doc_id", "n_chars", "edited", sketch(F.col("text")).alias("sketch"),
+                        sketch(F.col("next")).alias("following"), sketch(F.col("edited")).alias("edited_sketch"))
     return done.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("sketch")).alias("fingerprint"),
         as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
