@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from trendspan.llm import substring_index, suffix_dedup
 from trendspan.llm.decontamination import find_passages
+from trendspan.llm.repeats import Windows, repeated_windows
 from trendspan.llm.simhash import near_duplicate_groups, text_fingerprint
 from trendspan.llm.substring_index import remove_repeated_words
 from trendspan.llm.suffix_dedup import remove_repeated_passages
@@ -88,6 +92,34 @@ def test_passages_of_words(docs, rows):
     assert got == want
 
 
+@pytest.mark.parametrize("windows", [Windows(50, 20, words=False, within=False), Windows(20, 10, words=True, within=True)])
+def test_edge_of_a_passage_that_very_many_documents_share(spark, windows):
+    r = random.Random(8)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(3))
+    passage = " ".join(word() for _ in range(25))
+    texts = [passage + " " + " ".join(word() for _ in range(20)) for _ in range(5000)]
+    seen, want = Seen(), {}
+    seen.within = windows.within
+    for i, t in enumerate(texts):
+        symbols = t.split() if windows.words else t.encode()
+        own = [tuple(symbols[k:k + windows.length]) for k in range(len(symbols) - windows.length + 1)]
+        want[i] = [k for k, w in enumerate(own) if w in seen]
+        seen.update(own)
+
+    def matcher(texts, anchors, places):
+        assert np.unique(anchors, return_counts=True)[1].max() < 2500, "too many texts meet in one task"
+        if windows.words:
+            return substring_index.earlier_passages(texts, places, windows.length)
+        return suffix_dedup.earlier_passages(texts, anchors, places, windows.length)
+
+    def finish(chunk, starts):
+        return pa.table({"id": chunk.column("id"), "starts": pa.array([s.tolist() for s in starts], pa.list_(pa.int64()))})
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = repeated_windows(docs, "doc_id", "text", ("doc_id",), windows, matcher, finish, "id long, starts array<long>")
+    assert {row["id"]: row["starts"] for row in found.collect()} == want
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(empty).count() == 0

@@ -12,7 +12,9 @@ corpus has, so windows are sent nowhere until they can matter:
    text, anywhere, is settled as well.
 3. Only where one anchor has different texts, or a text repeats itself, are the
    texts themselves sent, each once, to a *matcher* that compares their windows
-   symbol by symbol.
+   symbol by symbol. Texts of a crowded anchor, as at the edge of a passage that
+   very many documents share, are sent window by window: equal windows meet, and
+   each chunk sends only its first of them.
 
 Documents are kept in chunks in a table that is bucketed by chunk, so the three
 steps read them without a shuffle.
@@ -26,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +41,9 @@ CHUNK_ROWS = 1024
 GROUP_BYTES = 24 << 20
 #: What a chunk says of an entry: its anchor and text, shortened, and its first document.
 RECORD = np.dtype([("anchor", "<u4"), ("text", "<u4"), ("more", "<u2"), ("doc", "<u2")])
-_SETTLED, _CONTESTED = 1, 2
+_SETTLED, _CONTESTED, _CROWDED = 1, 2, 4
+#: Different texts of one anchor that are compared as a whole in one task, at most.
+CROWD = 2048
 
 #: Given texts, the first document and place of each, and where its windows are, says which windows came earlier.
 Matcher = Callable[[list[bytes], np.ndarray, np.ndarray], list[int]]
@@ -155,6 +160,35 @@ def _ids(chunk: pa.RecordBatch) -> np.ndarray:
     return chunk.column("id").fill_null(np.iinfo(np.int64).min).to_numpy()
 
 
+def _covered(chunk: pa.RecordBatch, entries: Entries, kinds: np.ndarray) -> list[bytes]:
+    """The text of each of the distinct entries ``kinds``."""
+    at, texts = entries.first[kinds], chunk.column("text")
+    encoded: dict[int, bytes] = {}
+    covered = []
+    for r, (a, b) in zip(entries.row[at].tolist(), entries.span[at].tolist(), strict=True):
+        if r not in encoded:
+            encoded[r] = texts[r].as_buffer().to_pybytes()
+        covered.append(encoded[r][a:b])
+    return covered
+
+
+def _crowded(chunk: pa.RecordBatch, entries: Entries, flags: np.ndarray, windows: Windows) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of crowded anchors by document and place: text, distinct entry, number in it, and first equal window."""
+    kinds = np.flatnonzero(flags == _CONTESTED | _CROWDED)
+    at = entries.first[kinds]
+    kinds = kinds[np.lexsort((entries.start[at], entries.row[at]))]
+    count = entries.count[entries.first[kinds]]
+    texts = []
+    for covered, n in zip(_covered(chunk, entries, kinds), count.tolist(), strict=True):
+        symbols = covered.split() if windows.words else covered
+        pieces = [symbols[i:i + windows.length] for i in range(n)]
+        texts += [b" ".join(p) for p in pieces] if windows.words else pieces
+    seen: dict[bytes, int] = {}
+    first = np.array([seen.setdefault(t, i) for i, t in enumerate(texts)], np.int64)
+    nth = np.arange(len(texts)) - np.repeat(np.cumsum(count) - count, count)
+    return texts, np.repeat(kinds, count), nth, first
+
+
 def _met(group: pa.Table) -> pa.Table:
     """Settle the entries of one group of anchors; flags come back in the order of each chunk's records."""
     records = [np.frombuffer(r, RECORD) for r in group.column("records").to_pylist()]
@@ -171,7 +205,7 @@ def _met(group: pa.Table) -> pa.Table:
     texts = np.add.reduceat(new_text.astype(np.int64), np.flatnonzero(new_anchor))
     flags = np.empty(len(order), np.uint8)
     earlier = docs[order] > docs[order][np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
-    flags[order] = _SETTLED * earlier + _CONTESTED * (texts > 1)[np.cumsum(new_anchor) - 1]
+    flags[order] = _SETTLED * earlier + (_CONTESTED * (texts > 1) + _CROWDED * (texts > CROWD))[np.cumsum(new_anchor) - 1]
     cuts = np.cumsum([0, *map(len, records)])
     return pa.table({"chunk": group.column("chunk"), "part": group.column("part"),
                      "flags": pa.array([flags[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
@@ -232,16 +266,19 @@ def repeated_windows(docs: DataFrame, id_column: str, text: str, keep: tuple[str
         entries = _entries(chunk, windows)
         flags = flags_of(entries, told)
         sent = np.flatnonzero((flags == _CONTESTED) | (flags == 0) & entries.inner[entries.first])
-        at, ids, texts = entries.first[sent], _ids(chunk), chunk.column("text")
-        encoded: dict[int, bytes] = {}
-        covered = []
-        for r, (a, b) in zip(entries.row[at].tolist(), entries.span[at].tolist(), strict=True):
-            if r not in encoded:
-                encoded[r] = texts[r].as_buffer().to_pybytes()
-            covered.append(encoded[r][a:b])
-        return pa.table({"anchor": entries.anchor[at].view(np.int64), "chunk": pa.array([chunk.column("chunk")[0].as_py()] * len(at), pa.int64()),
-                         "entry": sent, "id": ids[entries.row[at]], "start": entries.start[at], "count": entries.count[at],
-                         "covered": pa.array(covered, pa.binary())})
+        at, ids = entries.first[sent], _ids(chunk)
+        # single windows are numbered from -1 down
+        texts, kind, nth, first = _crowded(chunk, entries, flags, windows)
+        single = np.flatnonzero(first == np.arange(len(first)))
+        of = entries.first[kind[single]]
+        keys = np.array([xxhash.xxh64_intdigest(texts[i]) for i in single.tolist()], np.uint64)
+        every = np.concatenate([at, of])
+        return pa.table({"anchor": np.concatenate([entries.anchor[at], keys]).view(np.int64),
+                         "chunk": pa.array([chunk.column("chunk")[0].as_py()] * len(every), pa.int64()),
+                         "entry": np.concatenate([sent, -1 - single]), "id": ids[entries.row[every]],
+                         "start": np.concatenate([entries.start[at], entries.start[of] + nth[single]]),
+                         "count": np.concatenate([entries.count[at], np.ones(len(of), np.int64)]),
+                         "covered": pa.array(_covered(chunk, entries, sent) + [texts[i] for i in single.tolist()], pa.binary())})
 
     def match(table: pa.Table) -> pa.Table:
         places = np.column_stack([table.column(c).to_numpy() for c in ("id", "start", "count")])
@@ -254,8 +291,15 @@ def repeated_windows(docs: DataFrame, id_column: str, text: str, keep: tuple[str
         matched = told.filter(pa.compute.is_valid(told.column("entries")))
         flags = flags_of(entries, told.filter(pa.compute.is_valid(told.column("flags"))))
         bits = np.where(flags & _SETTLED, -1, 0).astype(np.int64)
+        texts, kind, nth, first = _crowded(chunk, entries, flags, windows)
+        met = np.zeros(len(texts), bool)
         for which, earlier in zip(matched.column("entries").to_pylist(), matched.column("earlier").to_pylist(), strict=True):
-            bits[which] |= np.array(earlier, np.int64)
+            which, earlier = np.array(which, np.int64), np.array(earlier, np.int64)
+            bits[which[which >= 0]] |= earlier[which >= 0]
+            met[-1 - which[which < 0]] = True
+        owner = _ids(chunk)[entries.row[entries.first[kind]]]
+        later = met[first] | (first != np.arange(len(first)) if windows.within else owner > owner[first])
+        np.bitwise_or.at(bits, kind[later], np.int64(1) << nth[later])
         first = entries.first[entries.kind]
         again = np.arange(len(first)) != first if windows.within else entries.row != entries.row[first]
         bits = np.where(again, -1, bits[entries.kind])
