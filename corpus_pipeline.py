@@ -26,9 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("id <=> component").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """One document of each group of near-duplicates: the one with the least id, a null id only if there is no other.
+
+    Rows are told apart by a stored number, as ids may be null or repeated.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, "_row").select(F.col("id").alias("_row"), "component")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(first)
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
