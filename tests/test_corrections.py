@@ -10,6 +10,7 @@ from trendspan.functions.columns import clean_each_tag
 from trendspan.operators import profile as R
 from trendspan.operators import validate as V
 from trendspan.operators.summary import feature_histograms
+from trendspan.plans.history import upsert_snapshot_backfill
 
 
 def test_every_cluster_gets_a_name_when_all_matching_names_are_used(spark):
@@ -59,3 +60,16 @@ def test_tags_are_cleaned_one_by_one(spark):
     df = spark.createDataFrame([(k,) for k in given], "t string")
     for r in df.select("t", clean_each_tag(F.col("t")).alias("c")).collect():
         assert r["c"] == given[r["t"]]
+
+
+def test_backfill_is_cut_without_gathering_every_number(spark, sf001, monkeypatch):
+    frame = type(spark.range(0))
+    quantile = frame.approxQuantile
+
+    def bounded(self, col, probabilities, error):
+        assert error > 0, "an exact quantile gathers every value on the driver"
+        return quantile(self, col, probabilities, error)
+
+    monkeypatch.setattr(frame, "approxQuantile", bounded)
+    rows = upsert_snapshot_backfill(spark, sf001)
+    assert rows.count() == rows.select("video_id", "snapshot_ts").distinct().count() > 0

@@ -70,12 +70,14 @@ def dedupe_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_snapshot_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the table in batches of increasing ``ingest_seq`` into a keyed master.
 
+    Batches are equal steps between the least and the greatest ``ingest_seq``.
     Each batch inserts only absent (video_id, snapshot_ts) keys. The last batch
     is then replayed once more to show that a rerun changes nothing.
     """
     use_utc(spark)
     snaps = tables.snapshots(spark, base_dir)
-    cuts = snaps.approxQuantile("ingest_seq", [i / UPSERT_BATCHES for i in range(1, UPSERT_BATCHES)], 0.0)
+    low, high = snaps.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    cuts = [] if low is None else [low + (high - low) * i // UPSERT_BATCHES for i in range(1, UPSERT_BATCHES)]
     bounds = [None, *sorted(set(cuts)), None]
     folder = new_work_dir(spark, "upsert_snapshot_backfill")
     path = f"{folder}/master"
