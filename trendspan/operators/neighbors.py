@@ -1,11 +1,10 @@
-"""Exact pairwise-distance work on model vectors, partitioned into block pairs.
+"""Exact distance work on model vectors, in groups of bounded size.
 
-Points are hashed into ``B`` blocks of bounded size. Every (left block, right
-block) pair becomes one group holding at most two blocks of points; the group
-computes its distances with NumPy and reduces them at once (sums per label,
-the k smallest per point, or pairs within a radius), so only reduced rows
-leave the task. The total work is the unavoidable n x n distance count, spread
-over B x B tasks; no task ever holds more than two blocks.
+Where only near vectors matter (the k nearest, those within a radius), they
+meet in the cells of ``trendspan.operators.cells``. Where all distances count,
+points are hashed into ``B`` blocks, and every (left block, right block) pair
+is one group. A group computes its distances with NumPy and reduces them at
+once, so only reduced rows leave the task.
 
 Distances are ``sqrt(sum((x - y) ** 2))`` computed on differences, so equal
 vectors are exactly 0 apart and the same pair gives the same value in every
@@ -21,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspan.operators.cells import CELL_ROWS, build_cells, meetings, with_visits
+
 #: Points per block; a group holds at most two blocks.
 BLOCK_ROWS = 2048
 #: Left rows per NumPy chunk (keeps the difference tensor small).
@@ -118,15 +119,23 @@ def silhouette_values(sums: DataFrame, keys: list[str]) -> DataFrame:
     return per.withColumn("s", s)
 
 
-def k_smallest(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def k_smallest(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """``(video_id, rank, distance, neighbor)``: each point's k nearest other points.
 
     Ties in distance are broken by the neighbour's id, so the result does not
-    depend on partitioning.
+    depend on partitioning. The k-th distance within a point's own cell bounds
+    how far it has to look.
     """
-    n = points.count()
-    nb = _block_count(n, block_rows)
-    paired = _paired(points.withColumn("label", F.lit(0)), [], nb)
+    cells = build_cells(points, cell_rows)
+
+    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
+        v, reach = np.stack(pdf["vec"].to_numpy()), np.full(len(pdf), np.inf)
+        if len(pdf) > k:
+            for s, d in _distances(v, v):
+                reach[s:s + len(d)] = np.partition(d, k, axis=1)[:, k]  # the point itself is one of k + 1
+        return pdf[["video_id", "vec"]].assign(reach=reach)
+
+    reach = cells.points.groupBy("cell", "chunk").applyInPandas(nearest, "video_id string, vec array<double>, reach double")
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         left_df, right_df, lv, rv = _split(pdf)
@@ -138,40 +147,77 @@ def k_smallest(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataF
         for s, d in _distances(lv, rv):
             d = np.where(lids[s:s + d.shape[0], None] == rids[None, :], np.inf, d)
             m = min(k, d.shape[1])
-            idx = np.argpartition(d, m - 1, axis=1)[:, :m]
-            part = np.take_along_axis(d, idx, axis=1)
-            ids.append(np.repeat(lids[s:s + d.shape[0]], m))
-            dists.append(part.ravel())
-            nbrs.append(rids[idx].ravel())
+            kth = np.partition(d, m - 1, axis=1)[:, m - 1]
+            i, j = np.nonzero(d <= kth[:, None])
+            ids.append(lids[s + i])
+            dists.append(d[i, j])
+            nbrs.append(rids[j])
         out = pd.DataFrame({"video_id": np.concatenate(ids), "distance": np.concatenate(dists),
                             "neighbor": np.concatenate(nbrs)})
-        return out[np.isfinite(out["distance"])]
+        out = out[np.isfinite(out["distance"])].sort_values(["video_id", "distance", "neighbor"], kind="stable")
+        return out.groupby("video_id").head(k)
 
-    parts = paired.groupBy("lblk", "rblk").applyInPandas(kernel, "video_id string, distance double, neighbor string")
+    parts = meetings(cells, with_visits(cells, reach)).groupBy("cell", "chunk", "part").applyInPandas(
+        kernel, "video_id string, distance double, neighbor string")
     w = Window.partitionBy("video_id").orderBy("distance", "neighbor")
     return parts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def pairs_within(points: DataFrame, eps: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(src, dst, distance)`` for ordered pairs of distinct points within ``eps`` (inclusive)."""
-    n = points.count()
-    nb = _block_count(n, block_rows)
-    paired = _paired(points.withColumn("label", F.lit(0)), [], nb)
+def _within(pdf: pd.DataFrame, eps: float) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+    """Visitors and members of a group, and which of them are at most ``eps`` apart."""
+    left, right, lv, rv = _split(pdf)
+    near = np.zeros((len(left), len(right)), bool)
+    if near.size:
+        for s, d in _distances(lv, rv):
+            near[s:s + len(d)] = d <= eps
+    return left, right, near
+
 
+def counts_within(groups: DataFrame, eps: float) -> DataFrame:
+    """``(video_id, n)``: how many members each visitor finds within ``eps``, itself included."""
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        left_df, right_df, lv, rv = _split(pdf)
-        if len(left_df) == 0 or len(right_df) == 0:
-            return pd.DataFrame(columns=["src", "dst", "distance"])
-        lids = left_df["video_id"].to_numpy()
-        rids = right_df["video_id"].to_numpy()
-        out = []
-        for s, d in _distances(lv, rv):
-            i, j = np.nonzero(d <= eps)
-            keep = lids[s + i] != rids[j]
-            out.append(pd.DataFrame({"src": lids[s + i][keep], "dst": rids[j][keep], "distance": d[i, j][keep]}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["src", "dst", "distance"])
+        left, _, near = _within(pdf, eps)
+        return pd.DataFrame({"video_id": left["video_id"], "n": near.sum(1)})
+
+    return (groups.groupBy("cell", "chunk", "part").applyInPandas(kernel, "video_id string, n long")
+            .groupBy("video_id").agg(F.sum("n").alias("n")))
+
+
+def links_within(groups: DataFrame, eps: float) -> DataFrame:
+    """``(src, dst)``: links that connect what pairs within ``eps`` connect.
+
+    A group links each of its videos to one of the same component at most, so
+    dense places give no more rows than sparse ones.
+    """
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        left, right, near = _within(pdf, eps)
+        none = len(right)
+        root, before = np.arange(none), None
+        top = np.full(len(left), none)
+        while none and len(left) and (before is None or (root != before).any()):
+            before = root
+            top = np.where(near, root[None, :], none).min(1)
+            root = np.minimum(root, np.where(near, top[:, None], none).min(0))
+            root = root[root]
+        lids, rids = left["video_id"].to_numpy(), right["video_id"].to_numpy()
+        found = top < none
+        return pd.DataFrame({"src": np.concatenate([lids[found], rids]),
+                             "dst": np.concatenate([rids[top[found]], rids[root]])}).query("src != dst")
 
-    return paired.groupBy("lblk", "rblk").applyInPandas(kernel, "src string, dst string, distance double")
+    return groups.groupBy("cell", "chunk", "part").applyInPandas(kernel, "src string, dst string").distinct()
+
+
+def least_within(groups: DataFrame, eps: float, column: str) -> DataFrame:
+    """``(video_id, column)``: the least value of an int ``column`` among the members within ``eps`` of each visitor."""
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        left, right, near = _within(pdf, eps)
+        most = np.iinfo(np.int32).max
+        value = right[column].to_numpy(np.int32) if len(right) else np.zeros(0, np.int32)
+        least = np.where(near, value[None, :], most).min(1, initial=most)
+        return pd.DataFrame({"video_id": left["video_id"], column: least})[least < most]
+
+    return (groups.groupBy("cell", "chunk", "part").applyInPandas(kernel, f"video_id string, {column} int")
+            .groupBy("video_id").agg(F.min(column).alias(column)))
 
 
 def _blas_distances(lv: np.ndarray, rv: np.ndarray) -> np.ndarray:
