@@ -81,6 +81,22 @@ def test_passages_of_bytes(docs, rows):
     assert all(r["chunk"] == 1 for r in got.values())
 
 
+@pytest.mark.parametrize("depth", [5, 20, 84, 200])
+def test_passages_of_any_depth(spark, depth):
+    r = random.Random(depth)
+    shared = "".join(r.choice("abcdef ") for _ in range(2000))
+    texts = []
+    for _ in range(40):
+        at, n = r.randrange(1500), r.choice([depth - 1, depth, depth + 1, depth + 90, 3 * depth])
+        texts.append("".join(r.choice("uvwxyz") for _ in range(r.randrange(80))) + shared[at:at + n] + "".join(r.choice("uvwxyz") for _ in range(50)))
+    seen, want = Seen(), {}
+    for i, t in enumerate(texts):
+        gone = covered(t.encode(), depth, seen)
+        want[i] = bytes(b for b, g in zip(t.encode(), gone, strict=True) if not g)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    assert {x["doc_id"]: bytes(x["left"]) for x in remove_repeated_passages(docs, depth=depth).collect()} == want
+
+
 def test_passages_of_words(docs, rows):
     seen, want = Seen(), {}
     seen.within = True

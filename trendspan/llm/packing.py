@@ -208,21 +208,25 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TO
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Offsets in a sequence start at 0 and leave no gap. ``order`` names columns
-    that order pieces of the same length. An empty table stays empty.
+    that order pieces of the same length. An empty table stays empty. Columns
+    that already have one of the two names are replaced.
     """
-    ranked = numbered(pieces, [F.desc("length"), *order], "_piece")
+    keep = [F.col(f"`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    ties = [F.col(f"`{c}`").alias(f"tie{i}") for i, c in enumerate(order)]
+    whole = pieces.select(F.struct(*keep).alias("kept"), F.col("length").cast("long").alias("size"), *ties)
+    ranked = numbered(whole, [F.desc("size"), *[f"tie{i}" for i in range(len(ties))]], "place").select("kept", "place")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan, _ = plan_sequences(counts, capacity)
-    out = ranked.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long"))
+    out = ranked.select("kept", F.lit(0).cast("long").alias("sequence_id"), F.col("place").alias("offset"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            piece = batch.column(batch.schema.get_field_index("_piece")).to_numpy()
+            piece = batch.column(2).to_numpy()
             run = plan[np.searchsorted(plan[:, 0], piece, "right") - 1]
-            yield pa.record_batch([*batch.columns[:-2], pa.array(run[:, 1] + piece - run[:, 0]), pa.array(run[:, 2])],
+            yield pa.record_batch([batch.column(0), pa.array(run[:, 1] + piece - run[:, 0]), pa.array(run[:, 2])],
                                   schema=batch.schema)
 
-    return out.mapInArrow(task, out.schema).drop("_piece")
+    return out.mapInArrow(task, out.schema).select("kept.*", "sequence_id", "offset")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

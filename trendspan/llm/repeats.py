@@ -31,19 +31,22 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import checkpointed, new_work_dir
 from .text_arrays import BYTE_CODES, rows_of, slices, stirred, window_codes, window_minima, word_codes, words_of
 
-#: Documents of one chunk at most. A chunk is handled by one task at a time.
-CHUNK_ROWS = 1024
+#: Documents and, on average, text bytes of one chunk at most. A chunk is handled by one task at a time.
+CHUNK_ROWS, CHUNK_BYTES = 1024, 64 << 20
 #: Text bytes for each group of anchors that meet in one task, about.
 GROUP_BYTES = 24 << 20
-#: What a chunk says of an entry: its anchor and text, shortened, and its first document.
+#: What a chunk says of an entry: its anchor and text, shortened, and its first document's place in a list.
 RECORD = np.dtype([("anchor", "<u4"), ("text", "<u4"), ("more", "<u2"), ("doc", "<u2")])
 _SETTLED, _CONTESTED, _CROWDED = 1, 2, 4
 #: Different texts of one anchor that are compared as a whole in one task, at most.
 CROWD = 2048
+#: Windows of one entry at most; which of them are repeats is told by the bits of one number.
+ENTRY_WINDOWS = 63
 
 #: Given texts, the first document and place of each, and where its windows are, says which windows came earlier.
 Matcher = Callable[[list[bytes], np.ndarray, np.ndarray], list[int]]
@@ -51,7 +54,7 @@ Matcher = Callable[[list[bytes], np.ndarray, np.ndarray], list[int]]
 
 @dataclass(frozen=True)
 class Windows:
-    """What is compared: windows of ``length`` symbols, found by grams of ``gram`` symbols.
+    """What is compared: windows of ``length`` symbols, found by grams of ``gram`` symbols, at most ``length``.
 
     With ``within``, a window also repeats an earlier one of its own document.
     """
@@ -61,6 +64,10 @@ class Windows:
     words: bool
     within: bool
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.gram <= self.length:
+            raise ValueError(f"windows of {self.length} symbols cannot be found by grams of {self.gram}")
+
     def symbols(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Codes of a slice's symbols, first symbol of each row, and where symbols start and end."""
         if self.words:
@@ -111,7 +118,7 @@ def _slice_entries(codes: np.ndarray, first: np.ndarray, windows: Windows) -> tu
     ends[:-1] &= new[1:] | ~inside[1:]
     start, end = np.flatnonzero(new), np.flatnonzero(ends) + 1
     # a text that repeats itself may keep its anchor for long; its run is cut
-    most = windows.length - windows.gram + 1
+    most = min(windows.length - windows.gram + 1, ENTRY_WINDOWS)
     pieces = -(-(end - start) // most)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     start = np.repeat(start, pieces) + nth * most
@@ -213,7 +220,7 @@ def _met(group: pa.Table) -> pa.Table:
 
 def repeated_windows(docs: DataFrame, id_column: str, text: str, keep: tuple[str, ...], windows: Windows,
                      matcher: Matcher, finish: Callable[[pa.RecordBatch, list[np.ndarray]], pa.Table],
-                     result: str) -> DataFrame:
+                     result: str | StructType) -> DataFrame:
     """Apply ``finish`` to each chunk of documents and the starts of their repeated windows.
 
     A window is repeated if an equal one starts in a document with a smaller
@@ -223,10 +230,11 @@ def repeated_windows(docs: DataFrame, id_column: str, text: str, keep: tuple[str
     """
     spark = docs.sparkSession
     row = F.monotonically_increasing_id()
+    size, count = docs.agg(F.coalesce(F.sum(F.octet_length(F.col(f"`{text}`"))), F.lit(0)), F.count("*")).first()
+    chunk_rows = min(CHUNK_ROWS, max(1, CHUNK_BYTES * count // max(size, 1)))
     chunked = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"),
                           F.col(f"`{id_column}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
-                          F.floor(row / CHUNK_ROWS).alias("chunk"))
-    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
+                          F.floor(row / chunk_rows).alias("chunk"))
     groups = size // GROUP_BYTES + 1
     name = f"chunks_{uuid.uuid4().hex}"
     (chunked.write.bucketBy(min(groups * 2, 100_000), "chunk").option("compression", "zstd")
@@ -241,19 +249,20 @@ def repeated_windows(docs: DataFrame, id_column: str, text: str, keep: tuple[str
 
     def describe(table: pa.Table) -> pa.Table:
         chunk = _chunk_rows(table)
-        entries, rows = _entries(chunk, windows), []
+        entries, ids, rows = _entries(chunk, windows), _ids(chunk), []
         for part, mine in enumerate(parts_of(entries)):
             if len(mine):
                 at = entries.first[mine]
                 record = np.empty(len(mine), RECORD)
                 record["anchor"], record["text"] = entries.anchor[at] & np.uint64(0xFFFFFFFF), entries.text[at] & np.uint64(0xFFFFFFFF)
-                record["more"], record["doc"] = entries.text[at] >> np.uint64(48), entries.row[at]
-                rows.append((part, record.tobytes()))
+                docs, record["doc"] = np.unique(entries.row[at], return_inverse=True)
+                record["more"] = entries.text[at] >> np.uint64(48)
+                rows.append((part, ids[docs].tobytes(), record.tobytes()))
         n = len(rows)
-        return pa.table({"part": pa.array([p for p, _ in rows], pa.int64()),
+        return pa.table({"part": pa.array([p for p, _, _ in rows], pa.int64()),
                          "chunk": pa.array([chunk.column("chunk")[0].as_py()] * n, pa.int64()),
-                         "docs": pa.array([_ids(chunk).tobytes()] * n, pa.binary()),
-                         "records": pa.array([r for _, r in rows], pa.binary())})
+                         "docs": pa.array([d for _, d, _ in rows], pa.binary()),
+                         "records": pa.array([r for _, _, r in rows], pa.binary())})
 
     def flags_of(entries: Entries, told: pa.Table) -> np.ndarray:
         flags, parts = np.zeros(len(entries.first), np.uint8), parts_of(entries)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .repeats import Windows, covered_symbols, repeated_windows
-from .tables import read_table
+from .tables import as_stored, read_table
 from .text_arrays import SPACES, word_codes, words_of
 
 PASSAGE_WORDS = 20
@@ -119,7 +119,8 @@ def remove_repeated_words(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",),
     given. Null texts have no words; null ids come before all others. Every row
     comes back once.
     """
-    fields = ", ".join(f"`{c}`: {docs.schema[c].dataType.simpleString()}" for c in keep)
+    found = (("n_words", "long"), ("removed", "array<struct<start: long, end: long>>"), ("left", "string"))
+    result = as_stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), *[F.lit(None).cast(t).alias(c) for c, t in found]).schema)
 
     def finish(chunk: pa.RecordBatch, starts: list[np.ndarray]) -> pa.Table:
         removed, left, total = [], [], []
@@ -136,10 +137,9 @@ def remove_repeated_words(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",),
         return pa.table({"kept": chunk.column("kept"), "n_words": pa.array(total, pa.int64()), "removed": spans,
                          "left": pa.array(left, pa.string())})
 
-    return repeated_windows(docs, "doc_id", "text", keep, Windows(length, length // 2, words=True, within=True),
+    return repeated_windows(docs, "doc_id", "text", keep, Windows(length, -(-length // 2), words=True, within=True),
                             lambda texts, _, places: earlier_passages(texts, places, length), finish,
-                            f"kept struct<{fields}>, n_words long, removed array<struct<start: long, end: long>>, left string"
-                            ).select("kept.*", "n_words", "removed", "left")
+                            result).select("kept.*", "n_words", "removed", "left")
 
 
 def word_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import checkpointed
 
@@ -15,6 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def as_stored(schema: StructType) -> StructType:
+    """The schema that a table written with ``schema`` has when it is read: everything may be null."""
+    options = ("nullable", "containsNull", "valueContainsNull")
+    return StructType.fromJson(json.loads(schema.json(), object_hook=lambda part: part | {k: True for k in options if k in part}))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
