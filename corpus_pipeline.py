@@ -19,10 +19,15 @@ from trendspan.llm.tokens import vocabulary_path
 from trendspan.session import checkpointed, new_work_dir
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc`` beside its id and text, so that columns that a step adds cannot clash with its own."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = train_quality(docs, read_table(spark, data_dir, "labels"))
-    return with_quality(docs, model, tuple(docs.columns)).where(F.col("score") >= ACCEPTED_FROM).select(*docs.columns)
+    return with_quality(whole_rows(docs), model, ("doc",)).where(F.col("score") >= ACCEPTED_FROM).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,11 +35,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows are told apart by a stored number, as ids may be null or repeated.
     """
-    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicate_groups(rows, "_row").select(F.col("id").alias("_row"), "component")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_row")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(first)
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = checkpointed(whole_rows(docs).withColumn("row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, "row").select(F.col("id").alias("row"), "component")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component").agg(first)
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,16 +48,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Characters that a passage's edge splits go with it. Documents of which
     nothing is left go as well; those that were empty stay.
     """
-    found = remove_repeated_passages(docs, tuple(docs.columns))
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("left_text"))
-    return (found.where("size(removed) = 0 or left_text != ''").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    found = remove_repeated_passages(whole_rows(docs), ("doc",))
+    text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(F.col("left_text"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.where("size(removed) = 0 or left_text != ''").select(
+        *[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = find_passages(docs, read_table(spark, data_dir, "benchmark"), tuple(docs.columns))
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    found = find_passages(whole_rows(docs), read_table(spark, data_dir, "benchmark"), ("doc",))
+    return found.where(F.size("hits") == 0).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
