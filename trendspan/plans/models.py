@@ -33,7 +33,6 @@ SEED = 42
 N_INIT = 10
 SCAN_KS = list(range(2, 11))
 MAX_SHARE = 0.55
-WARD_MAX_LEAVES = 1000
 METHODS = ["kmeans", "ward", "dbscan"]
 
 
@@ -111,9 +110,8 @@ def kmeans_scan_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ward_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ward clusters (k = 6) on the PCA scores via bounded micro-clusters."""
-    pts = checkpointed(scores_as_points(spark, base_dir))
-    return C.ward(pts, DECK_K, max_leaves=WARD_MAX_LEAVES, seed=SEED)
+    """Ward linkage of all model vectors, stopped at six groups."""
+    return C.ward(_vectors(spark, base_dir), DECK_K)
 
 
 def classify_new_videos(spark: SparkSession, base_dir: str) -> DataFrame:
