@@ -57,9 +57,13 @@ def containment(a: Column, b: Column, one_in: int = KEPT_ONE_IN) -> Column:
     return F.when(short, least_shared.cast("double")).otherwise(common / smaller)
 
 
-def merged(sketches: Column) -> Column:
-    """The sketch of several texts together, from an array of their sketches."""
-    return F.sort_array(F.array_distinct(F.flatten(sketches)))
+def merged(sketches: Column, one_in: int = KEPT_ONE_IN) -> Column:
+    """The sketch of several texts together, from an array of their sketches.
+
+    Hashes above the threshold that were a part's least are left out, unless one is the least of all.
+    """
+    below = -(1 << 63) + (1 << 64) // one_in
+    return F.filter(F.sort_array(F.array_distinct(F.flatten(sketches))), lambda h, i: (i == 0) | (h < below))
 
 
 def as_text(hashes: Column) -> Column:
