@@ -18,6 +18,11 @@ MESSAGES_PER_PART = 256
 NARRATORS = ("system",)
 
 
+def _plain(words: Column) -> Column:
+    """Words that hold no control mark: ``<|`` becomes ``<\\|``, and marks broken so before get one more backslash."""
+    return F.regexp_replace(words, r"<(\\*)\|", r"<\\$1|")
+
+
 def _head(role: Column, name: Column) -> Column:
     """What stands before a message: its role, and a user's name."""
     return F.concat(F.lit("<|im_start|>"), role, F.when(role == "user", F.concat(F.lit(" name="), name)).otherwise(""), F.lit("\n"))
@@ -34,6 +39,10 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS
     ``conv_id`` form one conversation. Narrators keep their own role and get no
     perspective; a conversation of narrators alone gives no row.
 
+    What speakers write cannot open or end a turn: ``<|`` in a text or a name
+    is written ``<\\|`` (reversibly, see ``_plain``), and line breaks in a name
+    become spaces.
+
     ``trained`` has (start, end) character ranges of ``text`` that count for
     the loss: what the perspective's speaker says and the end mark after it. A
     row holds at most ``most`` messages; the parts of a dialogue, numbered from
@@ -41,7 +50,7 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS
     spread over many tasks.
     """
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
-                        F.coalesce("text", F.lit("")).alias("text"))
+                        _plain(F.coalesce("text", F.lit(""))).alias("text"))
     order = numbered(said, ["conv_id", "turn", "speaker", "text"], "place").withColumn("conv", F.struct("conv_id"))
     begins = order.groupBy("conv").agg(F.min("place").alias("begin"))
     parts = (order.join(begins, "conv").withColumn("part", F.floor((F.col("place") - F.col("begin")) / most).cast("int"))
@@ -51,7 +60,7 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS
     own = F.col("perspective")
     messages = F.transform("said", lambda m: F.struct(
         F.when(m["speaker"].isin(*narrators), m["speaker"]).when(m["speaker"] == own, "assistant").otherwise("user").alias("role"),
-        m["speaker"].alias("name"), m["text"].alias("text")))
+        _plain(F.regexp_replace(m["speaker"], "[\\r\\n]+", " ")).alias("name"), m["text"].alias("text")))
     written = F.transform("messages", lambda m: F.struct(
         _head(m["role"], m["name"]).alias("head"), F.concat(m["text"], F.lit("<|im_end|>\n")).alias("body"),
         (m["role"] == "assistant").alias("trained")))

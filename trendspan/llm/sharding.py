@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
@@ -41,57 +41,61 @@ def kd_tree_shards(rows: DataFrame, names: list[str], sizes: list[str], weight:
     together. An empty table gives an empty table.
 
     A median is found by counting weight in bins, and then in the bin that
-    holds it, until that bin has one row. The driver sees at most
-    4,096 sums for each node and pass.
+    holds it, until that bin has one row. Nodes meet their rows by joins with
+    small tables of one row for each node, and the driver sees no more than
+    that. An existing column ``shard`` is replaced; other columns stay.
     """
+    spark = rows.sparkSession
     dims = [_name_place(c) for c in names] + [_size_place(c) for c in sizes]
     tie = F.pmod(F.xxhash64(*identity), F.lit(_TIES))
-    rows = checkpointed(rows.withColumn("_dims", F.array(*[d.cast("long") for d in dims]))
-                        .withColumn("_tie", tie).withColumn("shard", F.lit(0)))
-    total = rows.agg(F.sum(weight)).first()[0] or 0
+    rows = checkpointed(rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in rows.columns if c.lower() != "shard"]).alias("row"), F.col(weight).alias("w"),
+        F.array(*[d.cast("long") for d in dims]).alias("dims"), tie.alias("tie"), F.lit(0).alias("shard")))
+    total = rows.agg(F.sum("w")).first()[0] or 0
     nodes = {0: max(1, math.ceil(total / target))}  # a node's first leaf, and how many it becomes
     while any(n > 1 for n in nodes.values()):
-        held = rows.where(F.col("shard").isin([i for i, n in nodes.items() if n > 1]))
-        ends = {r["shard"]: r for r in held.groupBy("shard").agg(
-            F.sum(weight).alias("w"), *[f(F.col("_dims")[d]).alias(f"{f.__name__}{d}")
-                                        for d in range(len(dims)) for f in (F.min, F.max)]).collect()}
+        open_nodes = spark.createDataFrame([(i,) for i, n in nodes.items() if n > 1], "shard int")
+        ends = {r["shard"]: r for r in rows.join(F.broadcast(open_nodes), "shard").groupBy("shard").agg(
+            F.sum("w").alias("w"), *[f(F.col("dims")[d]).alias(f"{f.__name__}{d}")
+                                     for d in range(len(dims)) for f in (F.min, F.max)]).collect()}
         widest = {i: max(range(len(dims)), key=lambda d, e=e: e[f"max{d}"] - e[f"min{d}"]) for i, e in ends.items()}
-        key = F.element_at("_dims", F.create_map(*[F.lit(x) for i, d in widest.items() for x in (i, d + 1)])[F.col("shard")])
-        held = held.select("shard", F.col(weight).alias("w"), (key * _TIES + F.col("_tie")).alias("key"))
-        cuts = _weighted_cuts(held, {i: e["w"] * (nodes[i] // 2) / nodes[i] for i, e in ends.items()})
-        moved = F.col("shard")
-        for i, cut in cuts.items():
-            right = F.col("_dims")[widest[i]] * _TIES + F.col("_tie") >= cut
-            moved = F.when((F.col("shard") == i) & right, i + nodes[i] // 2).otherwise(moved)
-        rows = checkpointed(rows.withColumn("shard", moved))
+        key = F.col("dims")[F.col("dim")] * _TIES + F.col("tie")
+        split = spark.createDataFrame(list(widest.items()), "shard int, dim int")
+        cuts = _weighted_cuts(rows.join(F.broadcast(split), "shard").select("shard", "w", key.alias("key")),
+                              {i: e["w"] * (nodes[i] // 2) / nodes[i] for i, e in ends.items()})
+        moves = spark.createDataFrame([(i, widest[i], str(cut), i + nodes[i] // 2) for i, cut in cuts.items()],
+                                      "shard int, dim int, cut string, right int")
+        moves = moves.withColumn("cut", F.col("cut").cast("decimal(20,0)"))  # a cut may lie one above the greatest long
+        rows = checkpointed(rows.join(F.broadcast(moves), "shard", "left").select(
+            "row", "w", "dims", "tie", F.when(key >= F.col("cut"), F.col("right")).otherwise(F.col("shard")).alias("shard")))
         nodes = {first: n for i, was in nodes.items() for first, n in (
             ((i, was // 2), (i + was // 2, was - was // 2)) if i in cuts else ((i, 1),))}
-    return rows.drop("_dims", "_tie")
+    return rows.select("row.*", "shard")
 
 
 def _weighted_cuts(held: DataFrame, below: dict[int, float]) -> dict[int, int]:
     """For each node the key under which the weight comes closest to ``below``; rows are (shard, w, key)."""
-    searched = {i: (0, 63, 0) for i in below}  # least key, bits of the span, weight of the lesser keys
+    searched = {i: (0, (1 << 63) - 1, 0.0) for i in below}  # least and greatest key, weight of the lesser keys
     cuts: dict[int, int] = {}
+    place = F.struct("first", "last", "w", "upto")
     while searched:
-        bin_of = F.lit(None).cast("long")
-        for i, (low, bits, _) in searched.items():
-            inside = (F.col("shard") == i) & F.col("key").between(low, low + (1 << bits) - 1)
-            bin_of = F.when(inside, F.shiftright(F.col("key") - low, max(0, bits - BIN_BITS))).otherwise(bin_of)
-        bins: dict[int, list] = {}
-        for r in held.withColumn("bin", bin_of).where("bin is not null").groupBy("shard", "bin").agg(
-                F.sum("w").alias("w"), F.min("key").alias("first"), F.max("key").alias("last")).orderBy("shard", "bin").collect():
-            bins.setdefault(r["shard"], []).append(r)
-        for i, counted in bins.items():
-            under = searched.pop(i)[2]
-            while len(counted) > 1 and under + counted[0]["w"] < below[i]:
-                under += counted.pop(0)["w"]
-            found = counted[0]
-            if found["first"] == found["last"]:
-                with_it = below[i] - under > under + found["w"] - below[i]
-                cuts[i] = found["first"] + with_it
+        spans = held.sparkSession.createDataFrame(
+            [(i, low, high, max(0, (high - low).bit_length() - BIN_BITS), under, float(below[i]))
+             for i, (low, high, under) in searched.items()],
+            "shard int, low long, high long, shift int, under double, below double")
+        bins = (held.join(F.broadcast(spans), "shard").where("key between low and high")
+                .groupBy("shard", "under", "below", F.expr("shiftright(key - low, shift)").alias("bin"))
+                .agg(F.sum("w").cast("double").alias("w"), F.min("key").alias("first"), F.max("key").alias("last")))
+        upto = F.col("under") + F.sum("w").over(Window.partitionBy("shard").orderBy("bin"))  # at most 4,096 bins each
+        found = bins.withColumn("upto", upto).groupBy("shard").agg(F.coalesce(
+            F.min_by(place, F.when(F.col("upto") >= F.col("below"), F.col("bin"))), F.max_by(place, "bin")).alias("bin"))
+        for i, bin_ in found.collect():
+            if bin_["first"] == bin_["last"]:
+                with_it = below[i] - (bin_["upto"] - bin_["w"]) > bin_["upto"] - below[i]
+                cuts[i] = bin_["first"] + with_it
+                del searched[i]
             else:
-                searched[i] = (found["first"], (found["last"] - found["first"]).bit_length(), under)
+                searched[i] = (bin_["first"], bin_["last"], bin_["upto"] - bin_["w"])
     return cuts
 
 
