@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -48,6 +49,8 @@ def _norm(v):
         return None
     if isinstance(v, np.generic):
         return v.item()
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     return v
 
 

@@ -119,12 +119,13 @@ def silhouette_values(sums: DataFrame, keys: list[str]) -> DataFrame:
     return per.withColumn("s", s)
 
 
-def k_smallest(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def k_smallest(points: DataFrame, k: int, cell_rows: int = CELL_ROWS, decimals: int | None = None) -> DataFrame:
     """``(video_id, rank, distance, neighbor)``: each point's k nearest other points.
 
     Ties in distance are broken by the neighbour's id, so the result does not
     depend on partitioning. The k-th distance within a point's own cell bounds
-    how far it has to look.
+    how far it has to look. With ``decimals``, distances are rounded first, so
+    that other ways to compute them give the same neighbours.
     """
     cells = build_cells(points, cell_rows)
 
@@ -145,6 +146,7 @@ def k_smallest(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> DataFra
         rids = right_df["video_id"].to_numpy()
         ids, dists, nbrs = [], [], []
         for s, d in _distances(lv, rv):
+            d = d if decimals is None else np.round(d, decimals)
             d = np.where(lids[s:s + d.shape[0], None] == rids[None, :], np.inf, d)
             m = min(k, d.shape[1])
             kth = np.partition(d, m - 1, axis=1)[:, m - 1]

@@ -43,10 +43,26 @@ def adjusted_rand_index(a: DataFrame, b: DataFrame, col_a: str = "la", col_b: st
     key = "_one"
     parts = [x.withColumn(key, F.lit(1)) for x in (i_sum, a_sum, b_sum)]
     t = parts[0].join(parts[1], key).join(parts[2], key)
+    return t.select(_rand_index().alias("ari"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+
+
+def _rand_index() -> Column:
+    """The index from pairs together in both labelings (``I``), in each (``A``, ``B``) and the videos ``n``."""
     e = F.try_divide(F.col("A") * F.col("B"), _choose2(F.col("n")))
     den = (F.col("A") + F.col("B")) / 2 - e
-    ari = F.when((F.col("n") < 2) | (den == 0), F.lit(1.0)).otherwise((F.col("I") - e) / den)
-    return t.select(ari.alias("ari"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    return F.when((F.col("n") < 2) | (den == 0), F.lit(1.0)).otherwise((F.col("I") - e) / den)
+
+
+def grouped_rand_index(rows: DataFrame, group: str, col_a: str, col_b: str) -> DataFrame:
+    """``(group, ari)``: the adjusted Rand index of two label columns within each group."""
+    cells = rows.groupBy(group, col_a, col_b).agg(F.count(F.lit(1)).alias("nij"))
+
+    def pairs(col: str, name: str) -> DataFrame:
+        return (cells.groupBy(group, col).agg(F.sum("nij").alias("size")).groupBy(group)
+                .agg(F.sum(_choose2(F.col("size"))).alias(name)))
+
+    both = cells.groupBy(group).agg(F.sum(_choose2(F.col("nij"))).alias("I"), F.sum("nij").alias("n"))
+    return both.join(pairs(col_a, "A"), group).join(pairs(col_b, "B"), group).select(group, _rand_index().alias("ari"))
 
 
 def label_crosstab(truth: DataFrame, labels: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspan.functions.columns import clean_each_tag
+from trendspan.operators import audience as U
 from trendspan.operators import snapshots as S
 from trendspan.operators import summary as A
 from trendspan.operators import turnover as C
@@ -124,6 +125,18 @@ def chart_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.chart_turnover(tables.snapshots(spark, base_dir))
 
 
+def daily_view_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views that charting videos gained on each UTC day, by category."""
+    use_utc(spark)
+    return U.daily_view_gains(tables.snapshots(spark, base_dir))
+
+
+def weekly_rising_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten tags that gained most ground on the chart in each week."""
+    use_utc(spark)
+    return U.rising_tags(tables.snapshots(spark, base_dir), 10)
+
+
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, videos, snapshots and time span of the snapshot table."""
     use_utc(spark)

@@ -114,6 +114,29 @@ def ward_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.ward(_vectors(spark, base_dir), DECK_K)
 
 
+def method_agreement_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per k in 2..10: how far K-Means and Ward linkage agree; ``chosen`` marks the k where they agree best."""
+    return C.agreement_scan(checkpointed(_vectors(spark, base_dir)), SCAN_KS, N_INIT, MAX_SHARE)
+
+
+def refit_stable_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster all videos anew, numbered so that most keep their stored K-Means cluster.
+
+    The new labels are stored for the next run in the run's folder. With fewer
+    than six distinct vectors there are no clusters and no rows.
+    """
+    points = checkpointed(_vectors(spark, base_dir))
+    fits = C.best_fits(C.fixed_start_fits(points, [DECK_K], N_INIT))
+    if not fits:
+        return spark.createDataFrame([], "video_id string, cluster int, previous int, moved boolean")
+    previous = L.method_labels(tables.video_clusters(spark, base_dir), "kmeans")
+    placed = C.keep_numbers(C.assign(points, fits[DECK_K].centers),
+                            previous.select("video_id", F.col("cluster").cast("int")), DECK_K)
+    folder = new_work_dir(spark, "refit_stable_clusters")
+    placed.write.parquet(f"{folder}/labels")
+    return spark.read.parquet(f"{folder}/labels")
+
+
 def classify_new_videos(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place videos without a K-Means label into the cluster whose centre is nearest.
 
@@ -286,3 +309,11 @@ EMBED_NEIGHBORS = 15
 def neighbor_embedding_2d(spark: SparkSession, base_dir: str) -> DataFrame:
     """A seeded 2-D map of the model vectors that keeps each video near its 15 nearest neighbours."""
     return E.neighbor_embedding(checkpointed(_vectors(spark, base_dir)), EMBED_NEIGHBORS, seed=SEED)
+
+
+def map_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether videos keep their neighbours, and clusters stay together, on both 2-D maps."""
+    vecs = checkpointed(_vectors(spark, base_dir))
+    maps = {"pca": D.embed_2d(vecs), "neighbor": E.neighbor_embedding(vecs, EMBED_NEIGHBORS, seed=SEED)}
+    labels = L.method_labels(tables.video_clusters(spark, base_dir), "kmeans")
+    return E.map_quality(vecs, maps, labels.select("video_id", F.col("cluster").cast("int")), EMBED_NEIGHBORS)

@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspan.operators import audience as U
 from trendspan.operators import labels as L
 from trendspan.operators import predict as PR
 from trendspan.operators import profile as R
@@ -92,6 +93,11 @@ def archetype_share_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.archetype_share(tables.snapshots(spark, base_dir), named)
 
 
+def creator_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel: videos on the chart, how long they last and the archetype that prevails."""
+    return U.creator_scorecard(tables.snapshots(spark, base_dir), assign_archetypes(spark, base_dir))
+
+
 FIRST_COLUMNS = DESCRIPTIVE_COLUMNS
 
 

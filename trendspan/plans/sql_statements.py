@@ -18,6 +18,8 @@ INCLUDES = ("hand_labels", "tag_baskets", "k_distance_curve")
 #: Job name -> the SQL file that states its result.
 QUERY_SQL = {
     "build_features": "video_features",
+    "daily_view_gains": "daily_view_gains",
+    "weekly_rising_tags": "weekly_rising_tags",
     "dataset_summary": "dataset_summary",
     "chart_turnover": "chart_turnover",
     "chart_survival_curves": "chart_survival_curves",
