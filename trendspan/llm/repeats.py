@@ -105,7 +105,9 @@ def _slice_entries(codes: np.ndarray, first: np.ndarray, windows: Windows) -> tu
     n = len(codes) - windows.length + 1
     if n <= 0:
         return tuple(np.zeros(0, t) for t in (int, int, int, np.uint64, np.uint64, bool))
-    least = window_minima(window_codes(codes, windows.gram), windows.length - windows.gram + 1)[:n]
+    shared = 1 << windows.gram.bit_length() - 1  # grams and windows are hashed alike up to this length
+    hashed = window_codes(codes, shared)
+    least = window_minima(window_codes(hashed, windows.gram, shared), windows.length - windows.gram + 1)[:n]
     inside = np.zeros(n + 1, np.int8)
     long = np.flatnonzero(np.diff(first) >= windows.length)
     np.add.at(inside, first[long], 1)
@@ -123,7 +125,7 @@ def _slice_entries(codes: np.ndarray, first: np.ndarray, windows: Windows) -> tu
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     start = np.repeat(start, pieces) + nth * most
     count = np.minimum(np.repeat(end, pieces) - start, most)
-    whole = window_codes(codes, windows.length)
+    whole = window_codes(hashed, windows.length, shared)
     text = stirred(whole[start] + stirred(whole[start + count - 1] + count.astype(np.uint64)))
     row = np.searchsorted(first, start, "right") - 1
     inner = np.zeros(len(start), bool)
@@ -148,7 +150,7 @@ def _entries(chunk: pa.RecordBatch, windows: Windows) -> Entries:
         found.append((row + at, start, count, anchor, text, span, inner))
         at += batch.num_rows
     row, start, count, anchor, text, span, inner = (np.concatenate(c) for c in zip(*found, strict=True))
-    order = np.lexsort((start, row, text, anchor))
+    order = np.lexsort((text, anchor))  # stable, and occurrences are in order
     new = np.ones(len(order), bool)
     new[1:] = (anchor[order][1:] != anchor[order][:-1]) | (text[order][1:] != text[order][:-1])
     kind = np.empty(len(order), np.int64)

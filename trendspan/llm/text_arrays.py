@@ -94,12 +94,12 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return stirred(np.add.reduceat(stirred(BYTE_CODES[letters]) * weights[place], first) + lengths.astype(np.uint64))
 
 
-def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
+def window_codes(codes: np.ndarray, length: int, span: int = 1) -> np.ndarray:
     """A 64-bit hash of every window of ``length`` consecutive codes.
 
     Windows double in length; the last step joins two windows that overlap.
+    ``codes`` may already be hashes of windows of ``span`` codes, a power of two.
     """
-    span = 1
     while span * 2 <= length:
         codes = stirred(codes[:-span] * _LEFT + codes[span:] * _RIGHT) if len(codes) > span else codes[:0]
         span *= 2
