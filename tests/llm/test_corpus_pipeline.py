@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
+from pathlib import Path
 
 import pytest
 
-from corpus_pipeline import STAGES, keep_one_of_each, run
+from corpus_pipeline import STAGES, cut_repeated_passages, keep_one_of_each, run
+from trendspan.session import checkpoint_root
 
 
 def test_one_document_of_each_group_stays_whatever_its_id(spark):
@@ -53,3 +56,14 @@ def test_whole_pipeline_on_odd_rows(spark, folder):
         assert r["offset"] == fill.get(r["sequence_id"], 0)
         fill[r["sequence_id"]] = r["offset"] + r["length"]
     assert got and max(fill.values()) <= 2048
+
+
+@pytest.mark.parametrize("stage", [keep_one_of_each, cut_repeated_passages])
+def test_a_stage_stores_each_text_once(spark, stage):
+    draw = random.Random(5)
+    rows = [(i, draw.randbytes(5000).hex()) for i in range(200)]  # made up for the test; packs to half its length
+    docs = spark.createDataFrame([*rows, (200, None)], "doc_id long, text string").repartition(2)
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    assert sorted(stage(spark, docs, "").collect(), key=lambda r: r["doc_id"]) == [*rows, (200, None)]
+    assert sum(p.stat().st_size for p in set(root.rglob("*.parquet")) - before) < 0.8 * sum(len(t) for _, t in rows)
