@@ -39,6 +39,12 @@ def test_nearest_equal_brute_force(spark, n):
     assert got == want
 
 
+def test_few_copies_at_a_time_give_the_same(spark):
+    points = table(spark, clustered(700, 7))
+    whole, few = (sorted(k_smallest(points, 5, cell_rows=40, round_rows=n).collect()) for n in (1 << 22, 300))
+    assert whole == few and len(few) == 3500
+
+
 def compared(spark, n: int) -> int:
     cells = build_cells(table(spark, clustered(n, n // 50)), cell_rows=50)
     groups = meetings(cells, with_visits(cells, cells.points.withColumn("reach", F.lit(1.0)))).groupBy("cell", "chunk", "part")
