@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trendspan.operators.neighbors import shared_label_distance_sums
+from trendspan.operators.neighbors import shared_label_distance_sums, silhouette_values
 from trendspan.operators.validate import hash_sample
 from trendspan.plans import history, models, profiles
 from trendspan.schema import NUMERIC_FEATURES
@@ -155,3 +155,27 @@ def test_distance_sums_store_no_copies_for_each_block(spark):
     before = stored()
     assert shared_label_distance_sums(points, ["m"], block_rows).count() == 3 * n
     assert sum(size for f, size in stored().items() if f not in before) < 10 * n * 16 * 8
+
+
+def test_silhouettes_of_many_labelings_keep_few_sums_on_disk(spark):
+    rng = np.random.default_rng(7)
+    n, methods, k = 600, [f"m{i:02d}" for i in range(12)], 8
+    x, label = rng.normal(size=(n, 4)), rng.integers(0, k, (n, len(methods)))
+    rows = [(str(i), x[i].tolist(), label[i].tolist(), [i % 7 != 0] * len(methods)) for i in range(n)]
+    points = spark.createDataFrame(rows, "video_id string, vec array<double>, labels array<int>, scored array<boolean>")
+    folders = [Path(str(d)) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def stored() -> int:
+        return sum(f.stat().st_size for d in folders for f in d.rglob("shuffle_*.data"))
+
+    before = stored()
+    whole, few = (silhouette_values(points, methods, 50, sums).toPandas().set_index(["method", "video_id"])["s"].sort_index()
+                  for sums in (1 << 24, 10_000))
+    assert stored() - before < n * len(methods) * k  # a byte for each sum
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    for m, name in enumerate(methods):
+        member = label[:, m][:, None] == np.arange(k)
+        mean = d @ member / (member.sum(0) - member)
+        a, b = mean[member], np.where(member, np.inf, mean).min(1)
+        want = {str(i): (b[i] - a[i]) / max(a[i], b[i]) for i in range(n) if i % 7}
+        assert whole[name].to_dict() == pytest.approx(want) and few[name].to_dict() == pytest.approx(want)
