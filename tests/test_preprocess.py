@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from trendspan.operators.features import build_features
 from trendspan.operators.ordering import between, order_statistics
@@ -98,3 +99,13 @@ def test_order_statistics_match_sorted_values(spark, accuracy):
         if c != "none":
             want = np.percentile([r[i] for r in rows if r[i] is not None], [100 * p for p in probs])
             assert np.allclose([between(*q) for q in got[c]], want, atol=1e-12), c
+
+
+def test_order_statistics_merge_one_small_sketch_for_each_column(spark, monkeypatch):
+    df = spark.range(20_000).select((F.xxhash64("id") / 2.0 ** 40).alias("x"), F.col("id").cast("double").alias("y"))
+    made, sketch = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda c, probs, accuracy: made.append((c, accuracy)) or sketch(c, probs, accuracy))
+    got = order_statistics(df, ["x", "y"], [0.01, 0.5, 0.99])
+    x = np.sort(df.toPandas()["x"])
+    assert got["x"][1] == (x[9_999], x[10_000], 0.5) and got["y"][1] == (9_999.0, 10_000.0, 0.5)
+    assert sorted(c for c, _ in made) == ["x", "y"] and all(accuracy <= 10_000 for _, accuracy in made)
