@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from trendspan.operators.cells import build_cells, meetings, with_visits
 from trendspan.operators.cluster import dbscan
 from trendspan.operators.neighbors import k_smallest, links_within
+from trendspan.session import checkpoint_root
 
 
 def clustered(n: int, groups: int, seed: int = 0) -> np.ndarray:
@@ -45,6 +49,14 @@ def test_few_copies_at_a_time_give_the_same(spark):
     assert whole == few and len(few) == 3500
 
 
+def test_written_rows_do_not_grow_with_the_cells(spark):
+    n, k, folder = 3000, 5, Path(checkpoint_root(spark)) / "trendspan"
+    points = table(spark, np.random.default_rng(2).random((n, 8)))  # every vector is near to most cells
+    before = set(folder.rglob("*.parquet"))
+    assert k_smallest(points, k, cell_rows=40).count() == k * n
+    assert sum(pq.read_metadata(f).num_rows for f in set(folder.rglob("*.parquet")) - before if f.is_file()) <= (k + 2) * n
+
+
 def compared(spark, n: int) -> int:
     cells = build_cells(table(spark, clustered(n, n // 50)), cell_rows=50)
     groups = meetings(cells, with_visits(cells, cells.points.withColumn("reach", F.lit(1.0)))).groupBy("cell", "chunk", "part")
