@@ -96,3 +96,11 @@ def test_density_clusters_equal_brute_force(spark):
         want[i] = min(want[near[i] & core], default=-1)
     got = {r["video_id"]: (r["cluster"], r["is_core"]) for r in dbscan(table(spark, x), eps).collect()}
     assert got == {f"v{i:05d}": (want[i], core[i]) for i in range(len(x))} and clusters > 3
+
+
+def test_density_clusters_leave_few_rows(spark):
+    n, folder = 2000, Path(checkpoint_root(spark)) / "trendspan"
+    before = set(folder.rglob("*.parquet"))
+    found = dbscan(table(spark, np.random.default_rng(5).random((n, 8))), 0.1)  # near to most cells, but to no vector
+    assert found.where("cluster = -1").count() == n
+    assert sum(pq.read_metadata(f).num_rows for f in set(folder.rglob("*.parquet")) - before if f.is_file()) <= n
