@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendspan.operators.neighbors import shared_label_distance_sums, silhouette_values
-from trendspan.operators.validate import hash_sample
+from trendspan.operators.validate import hash_sample, silhouettes
 from trendspan.plans import history, models, profiles
 from trendspan.schema import NUMERIC_FEATURES
+from trendspan.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +180,12 @@ def test_silhouettes_of_many_labelings_keep_few_sums_on_disk(spark):
         a, b = mean[member], np.where(member, np.inf, mean).min(1)
         want = {str(i): (b[i] - a[i]) / max(a[i], b[i]) for i in range(n) if i % 7}
         assert whole[name].to_dict() == pytest.approx(want) and few[name].to_dict() == pytest.approx(want)
+
+
+def test_silhouettes_leave_one_table(spark):
+    folder = Path(checkpoint_root(spark)) / "trendspan"
+    before = set(folder.glob("*"))
+    points = spark.createDataFrame([(f"v{i}", [float(i % 2 * 9), i / 10]) for i in range(8)], "video_id string, vec array<double>")
+    labels = points.selectExpr("'halves' as method", "video_id", "cast(vec[0] as int) as cluster")
+    assert silhouettes(points, labels).first()["silhouette"] > 0.9
+    assert len(set(folder.glob("*")) - before) == 1
